@@ -22,26 +22,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from deskflow.config import SyncConfig
 from deskflow.functions.profiles import PROFILE_FIELDS
 from deskflow.operators import enrichment
+from deskflow.sources.schemas import struct
 from deskflow.sources.sheet import read_sheet
 from deskflow.sources.sinks import read_run, run_id_of, write_run
 
-STAGED_SCHEMA = StructType.fromDDL(
-    "uuid string, name string, parent_domain string, decided_by string, payload string, accepted boolean"
-)
-HISTORY_SCHEMA = StructType.fromDDL(
-    ", ".join(f"`{c}` {t}" for c, _, t in PROFILE_FIELDS) + ", tech string, `_run_at` timestamp_ntz"
-)
-REJECTS_SCHEMA = StructType.fromDDL(
-    "uuid string, name string, parent_domain string, subject string, body string"
-)
-OVERRIDES_SCHEMA = StructType.fromDDL(
-    "decided_by string, organization_uuid string, parent_domain string, company_uuid string"
-)
+STAGED_SCHEMA = struct([("uuid", "string"), ("name", "string"), ("parent_domain", "string"),
+                        ("decided_by", "string"), ("payload", "string"), ("accepted", "boolean")])
+HISTORY_SCHEMA = struct([(c, t) for c, _, t in PROFILE_FIELDS] + [("tech", "string"), ("_run_at", "timestamp_ntz")])
+REJECTS_SCHEMA = struct([("uuid", "string"), ("name", "string"), ("parent_domain", "string"),
+                         ("subject", "string"), ("body", "string")])
+OVERRIDES_SCHEMA = struct([("decided_by", "string"), ("organization_uuid", "string"),
+                           ("parent_domain", "string"), ("company_uuid", "string")])
 
 
 class OverrideSync:
