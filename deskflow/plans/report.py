@@ -7,12 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskflow.config import ReportConfig
-from deskflow.functions.dates import trailing_window
+from deskflow.functions.dates import month_start, trailing_window
 from deskflow.operators import occupancy, retention, sales, scorecard
-from deskflow.sources.sinks import replace_table, work_root
-from deskflow.sources.tables import Tables
+from deskflow.sources.schemas import struct
+from deskflow.sources.sinks import check_not_input, replace_table, work_root
+from deskflow.sources.tables import Tables, as_tables
 
 # Tables the growth report reads.
 REPORT_INPUTS = (
@@ -27,19 +29,19 @@ def _cfg(config: ReportConfig | None) -> ReportConfig:
 
 def snapshot_capacity(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Desk capacity and distinct reservables per snapshot month and region."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return occupancy.snapshot_capacity(t.snapshot_desks, t.locations, c.exclude)
 
 
 def snapshot_occupancy(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Occupied desks and distinct reservables, accounts and organizations per snapshot month."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return occupancy.snapshot_occupancy(t.snapshot_occupied, t.locations, c.exclude)
 
 
 def snapshot_utilization(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Occupancy ratios and month index of snapshot months."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return occupancy.snapshot_utilization(
         occupancy.snapshot_capacity(t.snapshot_desks, t.locations, c.exclude),
         occupancy.snapshot_occupancy(t.snapshot_occupied, t.locations, c.exclude),
@@ -49,32 +51,32 @@ def snapshot_utilization(spark: SparkSession, tables_dir: str, config: ReportCon
 
 def live_utilization(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Spine measures of every month from the live occupancy table."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return occupancy.live_utilization(t.occ_cap, t.locations, t.accounts, c.exclude, c.as_of)
 
 
 def prefer_snapshot(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """The monthly occupancy spine: snapshots where they exist, live rows elsewhere."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return occupancy.occupancy_spine(t.snapshot_desks, t.snapshot_occupied, t.occ_cap,
                                      t.locations, t.accounts, c.exclude, c.as_of)
 
 
 def target_attainment(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Spine rows with the occupancy target and occupied desks over target."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return occupancy.target_attainment(prefer_snapshot(spark, tables_dir, config), t.occupancy_targets)
 
 
 def churn_rate(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Churned desks over live beginning-of-month occupancy per month and region."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return retention.churn_rate(t.churn_events, t.occ_cap, t.locations, c.exclude, c.churn_target)
 
 
 def account_occupancy(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Occupied desks per month, account and region."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return retention.account_occupancy(t.occ_cap, t.locations, c.exclude)
 
 
@@ -86,32 +88,32 @@ def net_retention(spark: SparkSession, tables_dir: str, config: ReportConfig | N
 def retention_by_organization(spark: SparkSession, tables_dir: str,
                               config: ReportConfig | None = None) -> DataFrame:
     """Net desk retention at organization grain."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return retention.retention_by_organization(t.occ_cap, t.locations, t.accounts, c.exclude)
 
 
 def account_sales_by_region(spark: SparkSession, tables_dir: str,
                             config: ReportConfig | None = None) -> DataFrame:
     """Move-in and clamped net transfer desks per month, account, name and region."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return sales.account_sales(t.desk_transactions, t.locations, by_region=True, include_jv=c.include_jv)
 
 
 def account_sales_global(spark: SparkSession, tables_dir: str,
                          config: ReportConfig | None = None) -> DataFrame:
     """Move-in and clamped net transfer desks per month, account and name, company-wide."""
-    c, t = _cfg(config), Tables(spark, tables_dir)
+    c, t = _cfg(config), as_tables(spark, tables_dir)
     return sales.account_sales(t.desk_transactions, t.locations, by_region=False, include_jv=c.include_jv)
 
 
 def goal_sum_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly goal per grouping and selection, each goal id counted once."""
-    return sales.goal_sum_once(Tables(spark, tables_dir).sales_goals)
+    return sales.goal_sum_once(as_tables(spark, tables_dir).sales_goals)
 
 
 def regional_sales(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Desk sales and the regional goal per region and month."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return sales.regional_sales(account_sales_by_region(spark, tables_dir, config), t.sales_goals)
 
 
@@ -133,12 +135,12 @@ def _global_sales(t: Tables, c: ReportConfig, windowed: bool) -> DataFrame:
 
 def global_sales(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Company-wide desk sales and global goal for the trailing twelve calendar months."""
-    return _global_sales(Tables(spark, tables_dir), _cfg(config), windowed=True)
+    return _global_sales(as_tables(spark, tables_dir), _cfg(config), windowed=True)
 
 
 def global_sales_history(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Company-wide desk sales and global goal for every month with sales."""
-    return _global_sales(Tables(spark, tables_dir), _cfg(config), windowed=False)
+    return _global_sales(as_tables(spark, tables_dir), _cfg(config), windowed=False)
 
 
 def regional_scorecard(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
@@ -170,7 +172,7 @@ def build_growth_report(spark: SparkSession, tables_dir: str, config: ReportConf
 def write_growth_report(spark: SparkSession, tables_dir: str, out_path: str,
                         config: ReportConfig | None = None) -> None:
     """Replace the whole report table at ``out_path``; refuses to write onto an input."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     report = build_growth_report(spark, tables_dir, config)
     replace_table(report, out_path, inputs=[t.path(n) for n in REPORT_INPUTS])
 
@@ -187,15 +189,42 @@ def growth_report(spark: SparkSession, tables_dir: str, config: ReportConfig | N
     return spark.read.parquet(path)
 
 
-def as_of_of(config: ReportConfig | None) -> datetime:
-    return _cfg(config).as_of
+def write_report_by_month(report: DataFrame, path: str, inputs=()) -> None:
+    """Replace the whole report table at ``path``, stored one partition per report month so
+    single months can be rewritten later."""
+    check_not_input(path, inputs)
+    report.write.mode("overwrite").partitionBy("report_month").parquet(path)
 
 
-def report_table_schema() -> str:
-    return ", ".join(f"{n} {t}" for n, t in scorecard.REPORT_SCHEMA)
+def read_report_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(report_table_schema()).parquet(path).select(*scorecard.REPORT_COLUMNS)
 
 
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], report_table_schema()).select(
-        *[F.col(n) for n in scorecard.REPORT_COLUMNS]
-    )
+def touched_months(transactions: DataFrame, since: datetime) -> list:
+    """Event months of transactions recorded at or after ``since``: the report months late
+    or corrected rows can change. The list is bounded by the calendar, not by the data."""
+    recorded_late = F.col("recorded_at") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+    rows = transactions.where(recorded_late).select(month_start("date_reserved_local").alias("m")).distinct()
+    return sorted(r["m"] for r in rows.collect())
+
+
+def refresh_report_months(spark: SparkSession, tables_dir: str, path: str, since: datetime,
+                          config: ReportConfig | None = None) -> list:
+    """Rewrite only the report months whose sales can have changed since ``since``; other
+    months keep their rows. Returns the months rewritten.
+
+    The month filter sits on the finished report; Catalyst pushes it below the joins and
+    aggregations wherever that is exact, so a refresh reads less than a rebuild.
+    """
+    t = as_tables(spark, tables_dir)
+    months = touched_months(t.desk_transactions, since)
+    if months:
+        report = build_growth_report(spark, t, config).where(F.col("report_month").isin(months))
+        check_not_input(path, [t.path(n) for n in REPORT_INPUTS])
+        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("report_month").parquet(path))
+    return months
+
+
+def report_table_schema() -> StructType:
+    return struct(scorecard.REPORT_SCHEMA)

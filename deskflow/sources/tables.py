@@ -58,3 +58,24 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
+
+
+class OverlaidTables(Tables):
+    """Tables of a folder with some replaced by given frames, e.g. a feed as of an earlier
+    time."""
+
+    def __init__(self, base: Tables, **frames: DataFrame):
+        super().__init__(base.spark, base.tables_dir)
+        self._frames = frames
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        if name in self._frames:
+            return self._frames[name]
+        return read_table(self.spark, self.tables_dir, name)
+
+
+def as_tables(spark: SparkSession, tables: "str | Tables") -> Tables:
+    """Accept a folder of tables or a ``Tables`` view of one."""
+    return tables if isinstance(tables, Tables) else Tables(spark, tables)
