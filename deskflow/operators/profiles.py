@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions.profiles import field, has_employees_key, parse_payload, text_id
-from deskflow.sources.sinks import work_root
+from deskflow.sources.sinks import checkpoint
 
 
 def profile_alias_index(profiles: DataFrame) -> DataFrame:
@@ -33,12 +33,6 @@ def profile_alias_index(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint(df: DataFrame, spark: SparkSession) -> DataFrame:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
-
-
 def domain_clusters(alias_index: DataFrame, spark: SparkSession) -> DataFrame:
     """Connected components of domains linked through shared company ids, by min-label
     propagation on the domain-company graph until no label changes.
@@ -48,7 +42,7 @@ def domain_clusters(alias_index: DataFrame, spark: SparkSession) -> DataFrame:
     current round. Rounds grow with the graph's diameter, not its size.
     """
     edges = alias_index.select("domain", "company_id").distinct()
-    edges = _checkpoint(edges, spark)
+    edges = checkpoint(edges)
     labels = edges.select("domain").distinct().withColumn("label", F.col("domain"))
     while True:
         company = edges.join(labels, "domain").groupBy("company_id").agg(F.min("label").alias("clabel"))
@@ -57,7 +51,7 @@ def domain_clusters(alias_index: DataFrame, spark: SparkSession) -> DataFrame:
             "domain", F.least("label", F.coalesce("new", "label")).alias("label"),
             (F.coalesce("new", "label") < F.col("label")).alias("_moved"),
         )
-        updated = _checkpoint(updated, spark)
+        updated = checkpoint(updated)
         moved = updated.where("_moved").limit(1).count()
         labels = updated.select("domain", "label")
         if moved == 0:

@@ -130,25 +130,20 @@ def regional_sales(account_sales_by_region: DataFrame, goals: DataFrame) -> Data
     region_goals = sum_once(
         goals.where(F.col("select_grouping") == F.lit("Region")),
         ["user_selection", "month"], "id", "goal",
-    ).withColumnRenamed("user_selection", "region")
-    matched = sales.join(region_goals, ["region", "month"], "left").select(
-        "region", "month", "new_sales", "upgrades",
-        F.coalesce("goal_micros", F.lit(0).cast("decimal(38,0)")).alias("goal_micros"),
     )
-    unmatched = (
-        region_goals.join(sales.where(F.col("region").isNotNull()), ["region", "month"], "left_anti")
-        .groupBy()
-        .agg(F.sum("goal_micros").alias("goal_micros"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 0)
-        .select(
-            F.lit(None).cast("string").alias("region"),
-            F.lit(None).cast("date").alias("month"),
-            F.lit(0).cast("bigint").alias("new_sales"),
-            F.lit(0).cast("bigint").alias("upgrades"),
-            "goal_micros",
-        )
+    joined = sales.join(
+        region_goals,
+        (sales["region"] == region_goals["user_selection"]) & (sales["month"] == region_goals["month"]),
+        "full",
+    )
+    # Goal rows without sales have NULL sales keys, so they fall into one (NULL, NULL) group.
+    zero = F.lit(0).cast("bigint")
+    out = joined.groupBy(sales["region"], sales["month"]).agg(
+        F.coalesce(F.sum(sales["new_sales"]), zero).alias("new_sales"),
+        F.coalesce(F.sum(sales["upgrades"]), zero).alias("upgrades"),
+        F.coalesce(F.sum("goal_micros"), F.lit(0).cast("decimal(38,0)")).alias("goal_micros"),
     )
-    return matched.unionByName(unmatched).select(
+    return out.select(
         "region", "month", "new_sales", "upgrades",
         (F.col("new_sales") + F.col("upgrades")).alias("total_desk_sales"),
         micros_to_double("goal_micros").alias("sales_goal"),

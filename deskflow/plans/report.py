@@ -13,7 +13,7 @@ from deskflow.config import ReportConfig
 from deskflow.functions.dates import month_start, trailing_window
 from deskflow.operators import occupancy, retention, sales, scorecard
 from deskflow.sources.schemas import struct
-from deskflow.sources.sinks import check_not_input, replace_table, work_root
+from deskflow.sources.sinks import check_not_input, checkpoint, replace_table, work_root
 from deskflow.sources.tables import Tables, as_tables
 
 # Tables the growth report reads.
@@ -163,7 +163,9 @@ def total_scorecard(spark: SparkSession, tables_dir: str, config: ReportConfig |
 def build_growth_report(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """The report as a lazy frame: regional rows, company-wide rows and padding rows."""
     c = _cfg(config)
-    regions = regional_scorecard(spark, tables_dir, c)
+    # The regional rows feed both the report and its company-wide rows; materializing the
+    # small scorecard once keeps the fact scans and shuffles behind it from running twice.
+    regions = checkpoint(regional_scorecard(spark, tables_dir, c))
     totals = scorecard.total_scorecard(regions, global_sales(spark, tables_dir, c), c.total_label)
     pads = scorecard.pad_periods(spark, c.pad_region, c.pad_months, c.as_of)
     return scorecard.union_report(regions, totals, pads)

@@ -81,3 +81,13 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_deskflow")
     return root.rstrip("/")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint in the cluster's checkpoint folder and
+    return a frame that reads it back, cutting the lineage behind it. A session without a
+    checkpoint folder gets one under the shared work folder."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
