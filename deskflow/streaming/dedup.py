@@ -55,7 +55,8 @@ class KeyedTransactions:
             else:
                 merged = incoming
             merged.write.mode("overwrite").partitionBy("bucket").parquet(self.staging_path)
-            (self.spark.read.parquet(self.staging_path).write.mode("overwrite")
+            # Read back with the declared schema: an empty batch leaves no data files.
+            (self.spark.read.schema(merged.schema).parquet(self.staging_path).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.table_path))
         finally:
             incoming.unpersist()

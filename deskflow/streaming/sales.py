@@ -67,7 +67,9 @@ class RegionalSalesStream:
             (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month", "batch_id").parquet(self.ledger_path))
             months = partials.select("month").distinct()
-            ledger = self.spark.read.parquet(self.ledger_path).join(months, "month", "left_semi")
+            # Read back with the declared schema: an empty batch leaves no data files.
+            ledger = self.spark.read.schema(partials.schema).parquet(self.ledger_path).join(
+                months, "month", "left_semi")
             (totals_from_ledger(ledger).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month").parquet(self.totals_path))
         finally:
@@ -81,7 +83,8 @@ class RegionalSalesStream:
 
     def totals(self) -> DataFrame:
         """Current regional totals: region, month, new_sales, upgrades, total_desk_sales."""
-        return self.spark.read.parquet(self.totals_path).select(
+        schema = "region string, new_sales bigint, upgrades bigint, total_desk_sales bigint, month date"
+        return self.spark.read.schema(schema).parquet(self.totals_path).select(
             "region", F.col("month").cast("date").alias("month"),
             F.col("new_sales").cast("bigint"), F.col("upgrades").cast("bigint"),
             F.col("total_desk_sales").cast("bigint"),
