@@ -132,15 +132,23 @@ def retention_cohorts(active: DataFrame, last_month: DataFrame, horizon: int = 1
 
 def organization_occupancy(occ_cap: DataFrame, locations: DataFrame, accounts: DataFrame,
                            exclude: Sequence[str]) -> DataFrame:
-    """Beginning-of-month occupied desks and active accounts per month and organization."""
+    """Beginning-of-month occupied desks and active accounts per month and organization.
+
+    Rows are first reduced to one per (month, account) with their desks and whether any
+    desk was occupied; only those rows meet the account lookup.
+    """
     orgs = accounts.select("account_uuid", "organization_uuid")
-    return (
+    per_account = (
         located(bom_rows(occ_cap), locations, exclude)
-        .join(orgs, "account_uuid", "left")
-        .groupBy(month_start("month").alias("month"), "organization_uuid")
+        .groupBy(month_start("month").alias("month"), "account_uuid")
+        .agg(F.sum("desk_occ").alias("desk_occ"), F.max(F.col("desk_occ") > 0).alias("_active"))
+    )
+    return (
+        per_account.join(orgs, "account_uuid", "left")
+        .groupBy("month", "organization_uuid")
         .agg(
             F.sum("desk_occ").alias("desk_occ"),
-            F.count_distinct(F.when(F.col("desk_occ") > 0, F.col("account_uuid"))).alias("accounts_count"),
+            F.count_distinct(F.when(F.col("_active"), F.col("account_uuid"))).alias("accounts_count"),
         )
     )
 

@@ -82,21 +82,31 @@ def live_utilization(occ_cap: DataFrame, locations: DataFrame, accounts: DataFra
     rows = bom_rows(occ_cap).withColumn("month", month_start("month"))
     if covered_months is not None:
         rows = rows.where(~F.col("month").isin(covered_months))
+    rows = located(rows, locations, exclude)
+    measures = rows.groupBy("month", "region").agg(
+        F.sum("capacity").alias("desk_cap_bom"),
+        F.sum("desk_occ").alias("desk_occ_bom"),
+        F.sum("non_hotdesk_capacity").cast("double").alias("nonhd_cap_bom"),
+        F.sum("non_hotdesk_occ").cast("double").alias("nonhd_occ_bom"),
+        F.count_distinct(F.when(F.col("desk_occ") > 0, F.col("reservable_uuid"))).alias("_occ_res"),
+        F.count_distinct("reservable_uuid").alias("_all_res"),
+    )
+    # Accounts and organizations are counted from one row per (month, region, account), so
+    # the account lookup never sees fact rows: a dominant account or the NULL-account share
+    # is one row per month and region by the time it is joined.
+    per_account = rows.where(F.col("account_uuid").isNotNull()).select("month", "region", "account_uuid").distinct()
     orgs = accounts.select("account_uuid", "organization_uuid")
-    grouped = (
-        located(rows, locations, exclude)
-        .join(orgs, "account_uuid", "left")
+    counts = (
+        per_account.join(orgs, "account_uuid", "left")
         .groupBy("month", "region")
-        .agg(
-            F.sum("capacity").alias("desk_cap_bom"),
-            F.sum("desk_occ").alias("desk_occ_bom"),
-            F.sum("non_hotdesk_capacity").cast("double").alias("nonhd_cap_bom"),
-            F.sum("non_hotdesk_occ").cast("double").alias("nonhd_occ_bom"),
-            F.count_distinct(F.when(F.col("desk_occ") > 0, F.col("reservable_uuid"))).alias("_occ_res"),
-            F.count_distinct("reservable_uuid").alias("_all_res"),
-            F.count_distinct("account_uuid").alias("accounts_count"),
-            F.count_distinct("organization_uuid").alias("orgs_count"),
-        )
+        .agg(F.count_distinct("account_uuid").alias("accounts_count"),
+             F.count_distinct("organization_uuid").alias("orgs_count"))
+    )
+    zero = F.lit(0).cast("bigint")
+    grouped = measures.join(counts, ["month", "region"], "left").select(
+        *measures.columns,
+        F.coalesce("accounts_count", zero).alias("accounts_count"),
+        F.coalesce("orgs_count", zero).alias("orgs_count"),
     )
     return grouped.select(
         "month",

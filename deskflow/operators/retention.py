@@ -82,10 +82,12 @@ def net_retention(account_occ: DataFrame) -> DataFrame:
 
 def organization_holdings(occ_cap: DataFrame, locations: DataFrame, accounts: DataFrame,
                           exclude: Sequence[str]) -> DataFrame:
-    """Beginning-of-month desks per stored month, organization and region."""
+    """Beginning-of-month desks per stored month, organization and region. Desks are summed
+    per account first, so the organization lookup joins one row per account, month and
+    region rather than every fact row."""
     orgs = accounts.select("account_uuid", "organization_uuid")
     return (
-        located(bom_rows(occ_cap), locations, exclude)
+        account_occupancy(occ_cap, locations, exclude)
         .join(orgs, "account_uuid", "left")
         .groupBy("month", "organization_uuid", "region")
         .agg(F.sum("desk_occ").alias("desk_occ"))
