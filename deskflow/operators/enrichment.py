@@ -50,7 +50,7 @@ def profile_gate(profiles: DataFrame) -> DataFrame:
 
 
 def enrich_by_domain(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each request with the payload of its domain's profile and the gate's verdict.
+    """Each request with the payload of its domain's profile and the gate's decision.
 
     Requests match profiles on the trimmed, lower-cased typed domain. Profiles are unique
     per domain, so requests are never multiplied.

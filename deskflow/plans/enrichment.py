@@ -28,7 +28,7 @@ def profile_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New requests with their domain's payload and the gate's verdict."""
+    """New requests with their domain's payload and the gate's decision."""
     t = Tables(spark, tables_dir)
     return enrichment.enrich_by_domain(new_overrides(spark, tables_dir), t.company_profiles)
 

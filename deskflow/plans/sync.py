@@ -65,7 +65,7 @@ class OverrideSync:
         return self.spark.read.parquet(self.overrides_path).select(*OVERRIDES_SCHEMA.fieldNames())
 
     def classify(self) -> DataFrame:
-        """New requests with their payload and the gate's verdict (not written)."""
+        """New requests with their payload and the gate's decision (not written)."""
         sheet = read_sheet(self.spark, self.sheet_path)
         profiles = self.spark.read.parquet(self.profiles_path).select("domain", "payload")
         return enrichment.enrich_by_domain(enrichment.new_overrides(sheet, self._overrides()), profiles)
