@@ -227,3 +227,60 @@ def account_sales_rank(account_sales_global: DataFrame, window: tuple[date, date
     top = per.orderBy(F.desc("new_sales"), F.asc("account_uuid")).limit(k)
     w = Window.orderBy(F.desc("new_sales"), F.asc("account_uuid"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "account_uuid", "new_sales", "upgrades")
+
+
+def retention_decomposition(account_occ: DataFrame) -> DataFrame:
+    """How each month's occupied desks carry into the next calendar month, per region:
+    desks kept, expansions and contractions of staying accounts, desks of accounts that
+    leave and desks of accounts that arrive. ``start_desks = kept + contraction + lost`` and
+    ``end_desks = kept + expansion + new``.
+
+    Each account's desks this month and next month are brought together by one grouping
+    on (month, account, region) over this month's rows and next month's rows shifted back,
+    so no self-join is needed. NULL accounts are left out. Only months whose next month
+    holds rows are reported.
+    """
+    rows = account_occ.where(F.col("account_uuid").isNotNull()).select("month", "account_uuid", "region", "desk_occ")
+    now = rows.select("month", "account_uuid", "region", F.col("desk_occ").alias("_a"), F.lit(None).cast("bigint").alias("_b"))
+    nxt = rows.select(F.add_months("month", -1).alias("month"), "account_uuid", "region",
+                      F.lit(None).cast("bigint").alias("_a"), F.col("desk_occ").alias("_b"))
+    pairs = (
+        now.unionByName(nxt)
+        .groupBy("month", "account_uuid", "region")
+        .agg(F.coalesce(F.sum("_a"), F.lit(0)).alias("a"), F.coalesce(F.sum("_b"), F.lit(0)).alias("b"))
+    )
+    a, b = F.col("a"), F.col("b")
+    stays = (a > 0) & (b > 0)
+    measures = pairs.groupBy("month", "region").agg(
+        F.sum("a").alias("start_desks"),
+        F.sum(F.when(stays, F.least(a, b)).otherwise(0)).alias("kept_desks"),
+        F.sum(F.when(stays & (b > a), b - a).otherwise(0)).alias("expansion_desks"),
+        F.sum(F.when(stays & (a > b), a - b).otherwise(0)).alias("contraction_desks"),
+        F.sum(F.when(b <= 0, a).otherwise(0)).alias("lost_desks"),
+        F.sum(F.when(a <= 0, b).otherwise(0)).alias("new_desks"),
+        F.sum("b").alias("end_desks"),
+    )
+    reported = rows.select(F.add_months("month", -1).alias("month")).distinct()
+    return measures.join(reported, "month", "left_semi")
+
+
+def location_churn(churn_events: DataFrame, occ_cap: DataFrame, locations: DataFrame) -> DataFrame:
+    """Churned desks per month and known location against that location's live
+    beginning-of-month occupied desks; the ratio is NULL without occupancy."""
+    loc = locations.select("location_uuid", "region")
+    churned = (
+        churn_events.join(loc.select("location_uuid"), "location_uuid", "left_semi")
+        .groupBy(month_start("month").alias("month"), "location_uuid")
+        .agg(F.sum("real_capacity").alias("desk_churn"))
+    )
+    occupied = (
+        bom_rows(occ_cap)
+        .groupBy(month_start("month").alias("month"), "location_uuid")
+        .agg(F.sum("desk_occ").alias("desk_occ_bom"))
+    )
+    return (
+        churned.join(occupied, ["month", "location_uuid"], "left")
+        .join(loc, "location_uuid", "left")
+        .select("month", "location_uuid", "region", "desk_churn", "desk_occ_bom",
+                ratio("desk_churn", "desk_occ_bom").alias("churn_perc"))
+    )

@@ -49,6 +49,12 @@ def profile_gate(profiles: DataFrame) -> DataFrame:
     )
 
 
+def unparsable_profiles(profiles: DataFrame) -> DataFrame:
+    """Landed profiles whose payload is not a single well-formed JSON object, with their
+    domain and raw text, for quarantine."""
+    return profiles.where(parse_payload("payload").isNull()).select("domain", "payload", "fetched_at")
+
+
 def enrich_by_domain(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each request with the payload of its domain's profile and the gate's decision.
 

@@ -133,3 +133,15 @@ def approx_distinct_accounts(spark: SparkSession, tables_dir: str, config: Repor
 def approx_top_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts holding at least one percent of the transaction feed."""
     return approximate.heavy_accounts(Tables(spark, tables_dir).desk_transactions)
+
+
+def retention_decomposition(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
+    """Kept, expanded, contracted, lost and new desks from each month to the next, per region."""
+    c, t = _cfg(config), Tables(spark, tables_dir)
+    return analytics.retention_decomposition(retention.account_occupancy(t.occ_cap, t.locations, c.exclude))
+
+
+def location_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churned desks over live occupancy per month and location."""
+    t = Tables(spark, tables_dir)
+    return analytics.location_churn(t.churn_events, t.occ_cap, t.locations)

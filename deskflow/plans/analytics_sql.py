@@ -149,3 +149,41 @@ FROM (SELECT account_uuid, CAST(SUM(new_sales) AS BIGINT) AS new_sales, CAST(SUM
       GROUP BY 1)
 ORDER BY new_sales DESC, account_uuid COLLATE "C" LIMIT 100
 """)
+
+RETENTION_DECOMPOSITION_SQL = with_report_ctes("""
+, cur AS (SELECT month, account_uuid, region, desk_occ FROM account_occ WHERE account_uuid IS NOT NULL),
+pairs AS (
+  SELECT COALESCE(a.month, CAST(b.month - INTERVAL 1 MONTH AS DATE)) AS month,
+         COALESCE(a.region, b.region) AS region,
+         COALESCE(a.desk_occ, 0) AS a, COALESCE(b.desk_occ, 0) AS b
+  FROM cur a FULL OUTER JOIN cur b
+    ON b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE) AND b.account_uuid = a.account_uuid AND b.region = a.region
+)
+SELECT month, region,
+       CAST(SUM(a) AS BIGINT) AS start_desks,
+       CAST(SUM(CASE WHEN a > 0 AND b > 0 THEN least(a, b) ELSE 0 END) AS BIGINT) AS kept_desks,
+       CAST(SUM(CASE WHEN a > 0 AND b > 0 AND b > a THEN b - a ELSE 0 END) AS BIGINT) AS expansion_desks,
+       CAST(SUM(CASE WHEN a > 0 AND b > 0 AND a > b THEN a - b ELSE 0 END) AS BIGINT) AS contraction_desks,
+       CAST(SUM(CASE WHEN b <= 0 THEN a ELSE 0 END) AS BIGINT) AS lost_desks,
+       CAST(SUM(CASE WHEN a <= 0 THEN b ELSE 0 END) AS BIGINT) AS new_desks,
+       CAST(SUM(b) AS BIGINT) AS end_desks
+FROM pairs
+WHERE month IN (SELECT CAST(month - INTERVAL 1 MONTH AS DATE) FROM cur)
+GROUP BY 1, 2
+""")
+
+LOCATION_CHURN_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('month', month) AS DATE) AS month, location_uuid, SUM(real_capacity) AS desk_churn
+  FROM churn_events WHERE location_uuid IN (SELECT location_uuid FROM locations) GROUP BY 1, 2
+),
+o AS (
+  SELECT CAST(date_trunc('month', month) AS DATE) AS month, location_uuid, SUM(desk_occ) AS desk_occ_bom
+  FROM occ_cap WHERE bom_or_eom = 'bom' GROUP BY 1, 2
+)
+SELECT c.month, c.location_uuid, l.region, CAST(c.desk_churn AS BIGINT) AS desk_churn,
+       CAST(o.desk_occ_bom AS BIGINT) AS desk_occ_bom,
+       c.desk_churn / NULLIF(CAST(o.desk_occ_bom AS DOUBLE), 0) AS churn_perc
+FROM c LEFT JOIN o ON o.month = c.month AND o.location_uuid = c.location_uuid
+LEFT JOIN locations l ON l.location_uuid = c.location_uuid
+"""

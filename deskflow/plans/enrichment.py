@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskflow.config import SyncConfig
 from deskflow.operators import enrichment
+from deskflow.sources.sinks import default_output, replace_table
 from deskflow.sources.tables import Tables
 
 
@@ -22,9 +23,14 @@ def new_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.new_overrides(t.override_sheet, t.org_overrides)
 
 
-def profile_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse and gate every landed company payload."""
-    return enrichment.profile_gate(Tables(spark, tables_dir).company_profiles)
+def profile_gate(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Parse and gate every landed company payload. Unparsable payloads are written with
+    their domain to a quarantine table (replaced on each run) before the gate's results
+    are returned."""
+    t = Tables(spark, tables_dir)
+    path = quarantine_path or default_output(spark, "profile_quarantine", tables_dir)
+    replace_table(enrichment.unparsable_profiles(t.company_profiles), path, inputs=[t.path("company_profiles")])
+    return enrichment.profile_gate(t.company_profiles)
 
 
 def enrich_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:

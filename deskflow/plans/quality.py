@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from deskflow.config import ReportConfig
 from deskflow.operators import occupancy, quality, sales
-from deskflow.sources.sinks import replace_table, work_root
+from deskflow.sources.sinks import default_output, replace_table
 from deskflow.sources.tables import Tables
 
 
@@ -29,7 +27,7 @@ def unknown_location_transactions(spark: SparkSession, tables_dir: str,
     """Quarantine transactions whose location is NULL or unknown: write them to a
     quarantine table (replaced on each run) and return it."""
     t = Tables(spark, tables_dir)
-    path = out_path or os.path.join(work_root(spark), "quarantine", "unknown_location_transactions")
+    path = out_path or default_output(spark, "unknown_location_transactions", tables_dir)
     rows = quality.unknown_location_transactions(t.desk_transactions, t.locations)
     replace_table(rows, path, inputs=[t.path("desk_transactions"), t.path("locations")])
     return spark.read.parquet(path)

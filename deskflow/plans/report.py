@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from deskflow.config import ReportConfig
 from deskflow.functions.dates import month_start, trailing_window
 from deskflow.operators import occupancy, retention, sales, scorecard
 from deskflow.sources.schemas import struct
-from deskflow.sources.sinks import check_not_input, checkpoint, replace_table, work_root
+from deskflow.sources.sinks import check_not_input, checkpoint, default_output, replace_table
 from deskflow.sources.tables import Tables, as_tables
 
 # Tables the growth report reads.
@@ -183,10 +182,11 @@ def growth_report(spark: SparkSession, tables_dir: str, config: ReportConfig | N
                   out_path: str | None = None) -> DataFrame:
     """Daily job: rebuild the growth report table and return it as written.
 
-    The table goes to ``out_path``, by default ``growth_report`` under the session's shared
-    work folder. A rerun with the same as_of replaces it with the same rows.
+    The table goes to ``out_path``, by default a ``growth_report`` table for these inputs
+    under the session's shared work folder. A rerun with the same as_of replaces it with the
+    same rows.
     """
-    path = out_path or os.path.join(work_root(spark), "growth_report")
+    path = out_path or default_output(spark, "growth_report", as_tables(spark, tables_dir).tables_dir)
     write_growth_report(spark, tables_dir, path, config)
     return spark.read.parquet(path)
 

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable
 
@@ -83,6 +84,13 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def default_output(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Default location of a job's output table for one input folder: the same inputs always
+    map to the same table (a rerun replaces it), different inputs never share one."""
+    key = hashlib.sha1(_norm(str(tables_dir)).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(work_root(spark), name, key)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` with a reliable checkpoint in the cluster's checkpoint folder and
     return a frame that reads it back, cutting the lineage behind it. A session without a

@@ -38,6 +38,8 @@ CASES = [
     (analytics, "vacancy_by_location", analytics_sql.VACANCY_BY_LOCATION_SQL),
     (analytics, "sales_by_location", analytics_sql.SALES_BY_LOCATION_SQL),
     (analytics, "account_sales_rank", analytics_sql.ACCOUNT_SALES_RANK_SQL),
+    (analytics, "retention_decomposition", analytics_sql.RETENTION_DECOMPOSITION_SQL),
+    (analytics, "location_churn", analytics_sql.LOCATION_CHURN_SQL),
     (profiles, "profile_alias_index", profiles_sql.PROFILE_ALIAS_INDEX_SQL),
     (profiles, "profile_field_coverage", profiles_sql.PROFILE_FIELD_COVERAGE_SQL),
 ]

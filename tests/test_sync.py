@@ -157,3 +157,13 @@ def test_sync_laws_on_sf001(spark, sf01):
     staged = enrichment.enrich_by_domain(new, profiles)
     assert staged.count() == new.count()
     assert staged.where(F.col("accepted")).count() + staged.where(~F.col("accepted")).count() == new.count()
+
+
+def test_gate_quarantines_unparsable_payloads(spark):
+    from deskflow.plans.enrichment import profile_gate
+    folder = tempfile.mkdtemp(prefix="gate-")
+    profiles_df(spark).write.parquet(os.path.join(folder, "company_profiles.parquet"))
+    quarantine = os.path.join(folder, "quarantine")
+    gate = profile_gate(spark, folder, quarantine_path=quarantine)
+    assert gate.count() == 8
+    assert [r["domain"] for r in spark.read.parquet(quarantine).collect()] == ["c8.example"]
