@@ -58,16 +58,17 @@ def unparsable_profiles(profiles: DataFrame) -> DataFrame:
 def enrich_by_domain(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each request with the payload of its domain's profile and the gate's decision.
 
-    Requests match profiles on the trimmed, lower-cased typed domain. Profiles are unique
-    per domain, so requests are never multiplied.
+    Requests match profiles on the trimmed, lower-cased typed domain. Only profiles of
+    requested domains are read, and each is parsed and gated once however many requests
+    name it; profiles are unique per domain, so requests are never multiplied.
     """
-    prof = profiles.select(F.col("domain").alias("_domain"), "payload")
-    joined = requests.withColumn("_domain", normalize_domain("parent_domain")).join(prof, "_domain", "left")
+    req = requests.withColumn("_domain", normalize_domain("parent_domain"))
+    wanted = req.select("_domain").where(F.col("_domain").isNotNull()).distinct()
+    prof = profiles.select(F.col("domain").alias("_domain"), "payload").join(wanted, "_domain", "left_semi")
     doc = parse_payload("payload")
-    return joined.select(
-        *SHEET_COLUMNS,
-        "payload",
-        F.coalesce(doc.isNotNull() & has_employees_key(doc), F.lit(False)).alias("accepted"),
+    gated = prof.select("_domain", "payload", (doc.isNotNull() & has_employees_key(doc)).alias("_ok"))
+    return req.join(gated, "_domain", "left").select(
+        *SHEET_COLUMNS, "payload", F.coalesce(F.col("_ok"), F.lit(False)).alias("accepted")
     )
 
 
@@ -106,9 +107,8 @@ def rejection_alerts(rejected: DataFrame, subject: str) -> DataFrame:
     """Alert rows for rejected requests. The body holds the payload as compact JSON with
     keys sorted at every level, the raw text when it does not parse, and ``null`` when the
     domain had no profile."""
-    doc = parse_payload("payload")
     shown = F.when(F.col("payload").isNull(), F.lit("null")).otherwise(
-        F.coalesce(F.to_json(doc), F.col("payload"))
+        F.coalesce(F.to_json(F.try_parse_json("payload")), F.col("payload"))
     )
     return rejected.select(
         "uuid",
