@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.dates import month_start
@@ -45,7 +45,7 @@ def _sales_measures(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
 
 
 def account_sales(transactions: DataFrame, locations: DataFrame, by_region: bool,
-                  include_jv: bool = False, extra_keys: Sequence[str] = ()) -> DataFrame:
+                  include_jv: bool = False, extra_keys: Sequence[str] = (), with_id: bool = False) -> DataFrame:
     """Move-in desks and clamped net transfer desks per month, account and account name,
     and per region when ``by_region``.
 
@@ -57,8 +57,26 @@ def account_sales(transactions: DataFrame, locations: DataFrame, by_region: bool
         "month", month_start("date_reserved_local")
     )
     keys = ["month", "account_uuid", "account_name", *extra_keys] + (["region"] if by_region else [])
-    out = _sales_measures(rows, keys)
-    return out.select(*keys, "upgrades", "new_sales")
+    out = _sales_measures(rows, keys).select(*keys, "upgrades", "new_sales")
+    return with_dense_id(out, "month", keys[1:]) if with_id else out
+
+
+def with_dense_id(df: DataFrame, part: str, order: Sequence[str], name: str = "id") -> DataFrame:
+    """Add ids 1..n, dense and deterministic: rows are numbered within each ``part`` value by
+    ``order`` and shifted by the number of rows of earlier ``part`` values. The numbering
+    window is partitioned by ``part``; only the per-``part`` counts (one row per month) pass
+    through a single ordered window."""
+    within = Window.partitionBy(part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    counts = df.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(F.col(part).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    return (
+        df.withColumn("_rn", F.row_number().over(within))
+        .join(offsets, df[part].eqNullSafe(offsets[part]), "left")
+        .drop(offsets[part])
+        .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("bigint"))
+        .drop("_rn", "_offset")
+    )
 
 
 def in_month_window(ts_col: str, lo: date, hi: date) -> Column:

@@ -172,9 +172,11 @@ def build_growth_report(spark: SparkSession, tables_dir: str, config: ReportConf
 
 def write_growth_report(spark: SparkSession, tables_dir: str, out_path: str,
                         config: ReportConfig | None = None) -> None:
-    """Replace the whole report table at ``out_path``; refuses to write onto an input."""
+    """Replace the whole report table at ``out_path``, newest month first; refuses to write
+    onto an input."""
     t = as_tables(spark, tables_dir)
-    report = build_growth_report(spark, tables_dir, config)
+    report = build_growth_report(spark, tables_dir, config).orderBy(
+        F.desc_nulls_last("report_month"), F.asc_nulls_last("region"))
     replace_table(report, out_path, inputs=[t.path(n) for n in REPORT_INPUTS])
 
 

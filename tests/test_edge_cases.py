@@ -213,3 +213,13 @@ def test_padding_rows_coexist_with_real_rows(spark):
     assert (pad["churn_target"], pad["desk_churn"], pad["churn_perc"], pad["retention_perc"], pad["series_month"]) == (
         0, 0, 0.0, 0.0, 6)
     assert report.count() == 3
+
+
+def test_dense_ids_number_rows_once_in_month_order(spark, locs):
+    tx = spark.createDataFrame([
+        (i, ts(m), acct, "n", "east", "Move In", None, 1, ts(m))
+        for i, (m, acct) in enumerate([(F_, "B"), (J, "C"), (J, "A"), (F_, "A"), (M, "Z")])
+    ], TX)
+    rows = sales.account_sales(tx, locs, by_region=True, with_id=True).collect()
+    got = sorted((r["id"], r["month"], r["account_uuid"]) for r in rows)
+    assert got == [(1, J, "A"), (2, J, "C"), (3, F_, "A"), (4, F_, "B"), (5, M, "Z")]
