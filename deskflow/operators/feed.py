@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.dates import month_start
@@ -15,12 +15,12 @@ from deskflow.operators.sales import MOVE_IN, sales_rows
 def latest_versions(transactions: DataFrame, key: str = "transaction_id", order: str = "recorded_at") -> DataFrame:
     """One row per key: the version with the greatest ``order`` value, columns unchanged.
 
-    ``max_by`` over a struct of the row is an ordinary aggregate, so each task keeps only
-    its latest version per key before the shuffle; no per-key sort is needed.
+    A first-row filter over a ranking window lets Spark keep only the latest row per key
+    inside each task before the shuffle, so repeated deliveries of one hot key never travel
+    together; equal (key, order) rows are identical copies, so any of them may win.
     """
-    cols = transactions.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
-    return transactions.groupBy(key).agg(latest.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in cols])
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return transactions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def late_transactions(transactions: DataFrame) -> DataFrame:
