@@ -133,8 +133,13 @@ def prefer_snapshot(snapshot: DataFrame, live_uncovered: DataFrame) -> DataFrame
 
 
 def covered_months(snapshot_desks: DataFrame) -> DataFrame:
-    """Months a capacity snapshot exists for, over all its rows before any filter."""
-    return snapshot_desks.select("month")
+    """Months a capacity snapshot exists for, over all its rows before any filter.
+
+    The set is broadcast for the NULL-aware ``NOT IN``, so it is made distinct first: its
+    size is bounded by the calendar, not by the snapshot's row count. A NULL month stays in
+    the set and, by ``NOT IN`` semantics, removes every live row.
+    """
+    return snapshot_desks.select("month").distinct()
 
 
 def occupancy_spine(snapshot_desks: DataFrame, snapshot_occupied: DataFrame, occ_cap: DataFrame,
