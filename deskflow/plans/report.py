@@ -159,14 +159,23 @@ def total_scorecard(spark: SparkSession, tables_dir: str, config: ReportConfig |
                                      global_sales(spark, tables_dir, c), c.total_label)
 
 
-def build_growth_report(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
-    """The report as a lazy frame: regional rows, company-wide rows and padding rows."""
+def build_growth_report(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None,
+                        months: list | None = None) -> DataFrame:
+    """The report: regional rows, company-wide rows and padding rows, optionally only for
+    the given report months (the filter is placed before anything is materialized, so
+    Catalyst can push it towards the scans wherever that is exact)."""
     c = _cfg(config)
+    regional = regional_scorecard(spark, tables_dir, c)
+    sales_rows = global_sales(spark, tables_dir, c)
+    pads = scorecard.pad_periods(spark, c.pad_region, c.pad_months, c.as_of)
+    if months is not None:
+        regional = regional.where(F.col("report_month").isin(months))
+        sales_rows = sales_rows.where(F.col("report_month").isin(months))
+        pads = pads.where(F.col("report_month").isin(months))
     # The regional rows feed both the report and its company-wide rows; materializing the
     # small scorecard once keeps the fact scans and shuffles behind it from running twice.
-    regions = checkpoint(regional_scorecard(spark, tables_dir, c))
-    totals = scorecard.total_scorecard(regions, global_sales(spark, tables_dir, c), c.total_label)
-    pads = scorecard.pad_periods(spark, c.pad_region, c.pad_months, c.as_of)
+    regions = checkpoint(regional)
+    totals = scorecard.total_scorecard(regions, sales_rows, c.total_label)
     return scorecard.union_report(regions, totals, pads)
 
 
@@ -217,13 +226,13 @@ def refresh_report_months(spark: SparkSession, tables_dir: str, path: str, since
     """Rewrite only the report months whose sales can have changed since ``since``; other
     months keep their rows. Returns the months rewritten.
 
-    The month filter sits on the finished report; Catalyst pushes it below the joins and
-    aggregations wherever that is exact, so a refresh reads less than a rebuild.
+    Only the touched months are built; Catalyst pushes that month filter below the joins
+    and aggregations wherever it is exact, so a refresh computes less than a rebuild.
     """
     t = as_tables(spark, tables_dir)
     months = touched_months(t.desk_transactions, since)
     if months:
-        report = build_growth_report(spark, t, config).where(F.col("report_month").isin(months))
+        report = build_growth_report(spark, t, config, months=months)
         check_not_input(path, [t.path(n) for n in REPORT_INPUTS])
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("report_month").parquet(path))
