@@ -206,7 +206,8 @@ def write_report_by_month(report: DataFrame, path: str, inputs=()) -> None:
     """Replace the whole report table at ``path``, stored one partition per report month so
     single months can be rewritten later."""
     check_not_input(path, inputs)
-    report.write.mode("overwrite").partitionBy("report_month").parquet(path)
+    # Clustering by month first gives one file per month instead of one per task and month.
+    report.repartition("report_month").write.mode("overwrite").partitionBy("report_month").parquet(path)
 
 
 def read_report_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -234,8 +235,8 @@ def refresh_report_months(spark: SparkSession, tables_dir: str, path: str, since
     if months:
         report = build_growth_report(spark, t, config, months=months)
         check_not_input(path, [t.path(n) for n in REPORT_INPUTS])
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_month").parquet(path))
+        (report.repartition("report_month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("report_month").parquet(path))
     return months
 
 

@@ -54,9 +54,9 @@ class KeyedTransactions:
                 ).withColumn("bucket", self._bucket())
             else:
                 merged = incoming
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self.staging_path)
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.staging_path)
             # Read back with the declared schema: an empty batch leaves no data files.
-            (self.spark.read.schema(merged.schema).parquet(self.staging_path).write.mode("overwrite")
+            (self.spark.read.schema(merged.schema).parquet(self.staging_path).repartition("bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.table_path))
         finally:
             incoming.unpersist()

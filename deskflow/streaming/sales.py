@@ -61,17 +61,19 @@ class RegionalSalesStream:
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Each partitioned write below is clustered by its partition column first, so a batch
+        # adds one file per month rather than one per task and month.
         partials = batch_partials(batch, self.locations, self.include_jv).withColumn(
             "batch_id", F.lit(batch_id)).persist()
         try:
-            (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (partials.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month", "batch_id").parquet(self.ledger_path))
             months = partials.select("month").distinct()
             # Read back with the declared schema: an empty batch leaves no data files.
             ledger = self.spark.read.schema(partials.schema).parquet(self.ledger_path).join(
                 months, "month", "left_semi")
-            (totals_from_ledger(ledger).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("month").parquet(self.totals_path))
+            (totals_from_ledger(ledger).repartition("month").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.totals_path))
         finally:
             partials.unpersist()
 
