@@ -37,3 +37,20 @@ def test_live_scan_reads_bom_rows_and_needed_columns(spark, sf01):
     scan = [ln for ln in plan.splitlines() if "occ_cap" in ln][0]
     assert "EqualTo(bom_or_eom,bom)" in scan
     assert "eom" not in scan.split("ReadSchema:")[1].replace("bom_or_eom", "")
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf01):
+    from tests.compare import assert_same_bag
+
+    def rows():
+        return [tuple(r) for r in report.build_growth_report(spark, sf01).collect()]
+
+    base = rows()
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        assert_same_bag(rows(), base, "partitioning")
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
