@@ -284,3 +284,33 @@ def location_churn(churn_events: DataFrame, occ_cap: DataFrame, locations: DataF
         .select("month", "location_uuid", "region", "desk_churn", "desk_occ_bom",
                 ratio("desk_churn", "desk_occ_bom").alias("churn_perc"))
     )
+
+
+def organization_sales(account_sales_global: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Company-wide desk sales per month and organization: account rows (clamped per month,
+    account and name) rolled up through the accounts table; accounts it does not know, or
+    that have no organization, fall under a NULL organization."""
+    orgs = accounts.select("account_uuid", "organization_uuid")
+    return (
+        account_sales_global.join(orgs, "account_uuid", "left")
+        .groupBy("month", "organization_uuid")
+        .agg(F.sum("new_sales").alias("new_sales"), F.sum("upgrades").alias("upgrades"),
+             F.count_distinct("account_uuid").alias("accounts"))
+        .select("month", "organization_uuid", "new_sales", "upgrades",
+                (F.col("new_sales") + F.col("upgrades")).alias("total_desk_sales"), "accounts")
+    )
+
+
+def jv_sales_share(account_sales_by_flag: DataFrame) -> DataFrame:
+    """Desk sales at joint-venture and at other locations per month and region, and the
+    joint-venture share: what the report's joint-venture switch decides. Account rows are
+    clamped per (month, account, name, region, flag); rows of unknown locations, NULL
+    regions or NULL flags are left out."""
+    rows = account_sales_by_flag.where(F.col("region").isNotNull() & F.col("is_joint_venture").isNotNull())
+    total = F.col("new_sales") + F.col("upgrades")
+    out = rows.groupBy("month", "region").agg(
+        F.sum(F.when(F.col("is_joint_venture"), total).otherwise(0)).alias("jv_desk_sales"),
+        F.sum(F.when(~F.col("is_joint_venture"), total).otherwise(0)).alias("other_desk_sales"),
+    )
+    return out.select("month", "region", "jv_desk_sales", "other_desk_sales",
+                      ratio("jv_desk_sales", F.col("jv_desk_sales") + F.col("other_desk_sales")).alias("jv_share"))

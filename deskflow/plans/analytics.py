@@ -145,3 +145,18 @@ def location_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churned desks over live occupancy per month and location."""
     t = Tables(spark, tables_dir)
     return analytics.location_churn(t.churn_events, t.occ_cap, t.locations)
+
+
+def organization_sales(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
+    """Company-wide desk sales per month and organization."""
+    c, t = _cfg(config), Tables(spark, tables_dir)
+    rows = sales.account_sales(t.desk_transactions, t.locations, by_region=False, include_jv=c.include_jv)
+    return analytics.organization_sales(rows, t.accounts)
+
+
+def jv_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joint-venture and other desk sales and the joint-venture share per month and region."""
+    t = Tables(spark, tables_dir)
+    rows = sales.account_sales(t.desk_transactions, t.locations, by_region=True, include_jv=True,
+                               extra_keys=["is_joint_venture"])
+    return analytics.jv_sales_share(rows)

@@ -187,3 +187,27 @@ SELECT c.month, c.location_uuid, l.region, CAST(c.desk_churn AS BIGINT) AS desk_
 FROM c LEFT JOIN o ON o.month = c.month AND o.location_uuid = c.location_uuid
 LEFT JOIN locations l ON l.location_uuid = c.location_uuid
 """
+
+ORGANIZATION_SALES_SQL = with_report_ctes("""
+SELECT s.month, a.organization_uuid, CAST(SUM(s.new_sales) AS BIGINT) AS new_sales,
+       CAST(SUM(s.upgrades) AS BIGINT) AS upgrades, CAST(SUM(s.new_sales) + SUM(s.upgrades) AS BIGINT) AS total_desk_sales,
+       COUNT(DISTINCT s.account_uuid) AS accounts
+FROM acct_sales_global s LEFT JOIN accounts a ON a.account_uuid = s.account_uuid
+GROUP BY 1, 2
+""")
+
+JV_SALES_SHARE_SQL = with_report_ctes("""
+, f AS (
+  SELECT month, account_uuid, account_name, region, is_joint_venture,
+         CASE WHEN SUM(CASE WHEN transfer_type IS NOT NULL THEN desks_changed ELSE 0 END) > 0
+              THEN SUM(CASE WHEN transfer_type IS NOT NULL THEN desks_changed ELSE 0 END) ELSE 0 END
+         + SUM(CASE WHEN action_type = 'Move In' THEN desks_changed ELSE 0 END) AS total
+  FROM tx WHERE region IS NOT NULL AND is_joint_venture IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5
+)
+SELECT month, region,
+       CAST(SUM(CASE WHEN is_joint_venture THEN total ELSE 0 END) AS BIGINT) AS jv_desk_sales,
+       CAST(SUM(CASE WHEN NOT is_joint_venture THEN total ELSE 0 END) AS BIGINT) AS other_desk_sales,
+       SUM(CASE WHEN is_joint_venture THEN total ELSE 0 END) / NULLIF(CAST(SUM(total) AS DOUBLE), 0) AS jv_share
+FROM f GROUP BY 1, 2
+""")

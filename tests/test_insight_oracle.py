@@ -40,6 +40,8 @@ CASES = [
     (analytics, "account_sales_rank", analytics_sql.ACCOUNT_SALES_RANK_SQL),
     (analytics, "retention_decomposition", analytics_sql.RETENTION_DECOMPOSITION_SQL),
     (analytics, "location_churn", analytics_sql.LOCATION_CHURN_SQL),
+    (analytics, "organization_sales", analytics_sql.ORGANIZATION_SALES_SQL),
+    (analytics, "jv_sales_share", analytics_sql.JV_SALES_SHARE_SQL),
     (profiles, "profile_alias_index", profiles_sql.PROFILE_ALIAS_INDEX_SQL),
     (profiles, "profile_field_coverage", profiles_sql.PROFILE_FIELD_COVERAGE_SQL),
 ]
