@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deskflow.functions.dates import month_start, months_before, utc_day
 from deskflow.functions.numeric import ratio
 from deskflow.operators.common import bom_rows, located
+from deskflow.operators.retention import account_desks
 
 # Column order of the occupancy spine.
 SPINE_COLUMNS = (
@@ -73,11 +74,14 @@ def snapshot_utilization(capacity: DataFrame, occupancy: DataFrame, as_of: datet
 
 def live_utilization(occ_cap: DataFrame, locations: DataFrame, accounts: DataFrame,
                      exclude: Sequence[str], as_of: datetime,
-                     covered_months: DataFrame | None = None) -> DataFrame:
+                     covered_months: DataFrame | None = None,
+                     account_occ: DataFrame | None = None) -> DataFrame:
     """Spine measures from beginning-of-month live rows, with real non-hot-desk values.
 
     ``covered_months`` (one date column) removes months before aggregating, with SQL
-    ``NOT IN`` semantics: a NULL among them removes every row.
+    ``NOT IN`` semantics: a NULL among them removes every row. Account and organization
+    counts come from ``account_occ`` (``retention.account_occupancy`` of the same rows),
+    computed here when not given.
     """
     rows = bom_rows(occ_cap).withColumn("month", month_start("month"))
     if covered_months is not None:
@@ -94,7 +98,13 @@ def live_utilization(occ_cap: DataFrame, locations: DataFrame, accounts: DataFra
     # Accounts and organizations are counted from one row per (month, region, account), so
     # the account lookup never sees fact rows: a dominant account or the NULL-account share
     # is one row per month and region by the time it is joined.
-    per_account = rows.where(F.col("account_uuid").isNotNull()).select("month", "region", "account_uuid").distinct()
+    if account_occ is None:
+        account_occ = account_desks(occ_cap, locations, exclude)
+    per_account = account_occ.where(F.col("account_uuid").isNotNull()).select(
+        month_start("month").alias("month"), "region", "account_uuid")
+    if covered_months is not None:
+        per_account = per_account.where(~F.col("month").isin(covered_months))
+    per_account = per_account.distinct()
     orgs = accounts.select("account_uuid", "organization_uuid")
     counts = (
         per_account.join(orgs, "account_uuid", "left")
@@ -144,7 +154,7 @@ def covered_months(snapshot_desks: DataFrame) -> DataFrame:
 
 def occupancy_spine(snapshot_desks: DataFrame, snapshot_occupied: DataFrame, occ_cap: DataFrame,
                     locations: DataFrame, accounts: DataFrame, exclude: Sequence[str],
-                    as_of: datetime) -> DataFrame:
+                    as_of: datetime, account_occ: DataFrame | None = None) -> DataFrame:
     """Snapshot utilization where snapshots exist, live utilization elsewhere."""
     snap = snapshot_utilization(
         snapshot_capacity(snapshot_desks, locations, exclude),
@@ -152,7 +162,7 @@ def occupancy_spine(snapshot_desks: DataFrame, snapshot_occupied: DataFrame, occ
         as_of,
     )
     live = live_utilization(occ_cap, locations, accounts, exclude, as_of,
-                            covered_months=covered_months(snapshot_desks))
+                            covered_months=covered_months(snapshot_desks), account_occ=account_occ)
     return prefer_snapshot(snap, live)
 
 

@@ -12,12 +12,14 @@ from deskflow.functions.numeric import ratio
 from deskflow.operators.common import bom_rows, located
 
 
-def churn_rate(churn_events: DataFrame, occ_cap: DataFrame, locations: DataFrame,
+def churn_rate(churn_events: DataFrame, account_occ: DataFrame, locations: DataFrame,
                exclude: Sequence[str], target: int) -> DataFrame:
     """Churned desks per month and region over live beginning-of-month occupied desks.
 
-    Both sides are aggregated to (month, region) before they meet; only pairs present on
-    both sides are kept. The target columns are fixed placeholders.
+    The occupied desks are summed from ``account_occupancy`` rows, which the report already
+    computes for retention, so the live table is not aggregated again; pairs meet only
+    where both sides exist, so the region exclusion of those rows changes nothing. The
+    target columns are fixed placeholders.
     """
     churned = (
         located(churn_events, locations, exclude)
@@ -25,8 +27,7 @@ def churn_rate(churn_events: DataFrame, occ_cap: DataFrame, locations: DataFrame
         .agg(F.sum("real_capacity").alias("desk_churn"))
     )
     occupied = (
-        located(bom_rows(occ_cap), locations)
-        .groupBy(month_start("month").alias("month"), "region")
+        account_occ.groupBy(month_start("month").alias("month"), "region")
         .agg(F.sum("desk_occ").alias("_desk_occ_bom"))
     )
     return churned.join(occupied, ["month", "region"], "inner").select(
@@ -39,6 +40,17 @@ def churn_rate(churn_events: DataFrame, occ_cap: DataFrame, locations: DataFrame
     )
 
 
+def account_desks(occ_cap: DataFrame, locations: DataFrame, exclude: Sequence[str]) -> DataFrame:
+    """Occupied desks per stored month, account and region: the shared base of retention,
+    the churn denominator and the live account counts. Built from one frame, identical
+    uses of it share one shuffle."""
+    return (
+        located(bom_rows(occ_cap), locations, exclude)
+        .groupBy("month", "account_uuid", "region")
+        .agg(F.sum("desk_occ").alias("desk_occ"))
+    )
+
+
 def account_occupancy(occ_cap: DataFrame, locations: DataFrame,
                       exclude: Sequence[str]) -> DataFrame:
     """Occupied and non-hot-desk occupied desks per stored month, account and region."""

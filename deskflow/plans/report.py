@@ -70,7 +70,8 @@ def target_attainment(spark: SparkSession, tables_dir: str, config: ReportConfig
 def churn_rate(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
     """Churned desks over live beginning-of-month occupancy per month and region."""
     c, t = _cfg(config), as_tables(spark, tables_dir)
-    return retention.churn_rate(t.churn_events, t.occ_cap, t.locations, c.exclude, c.churn_target)
+    acct = retention.account_desks(t.occ_cap, t.locations, c.exclude)
+    return retention.churn_rate(t.churn_events, acct, t.locations, c.exclude, c.churn_target)
 
 
 def account_occupancy(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
@@ -143,12 +144,23 @@ def global_sales_history(spark: SparkSession, tables_dir: str, config: ReportCon
 
 
 def regional_scorecard(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None) -> DataFrame:
-    """All regional measures on the occupancy spine."""
+    """All regional measures on the occupancy spine.
+
+    Occupied desks per (month, account, region) are written once and feed the live account
+    counts, the churn denominator and retention, so the live table is scanned twice in
+    all: for the spine's measures and for these account rows. Each use prunes and filters
+    the rows differently, so without materializing them Catalyst would rebuild them from
+    the live table for every use.
+    """
+    c, t = _cfg(config), as_tables(spark, tables_dir)
+    acct = checkpoint(retention.account_desks(t.occ_cap, t.locations, c.exclude))
+    spine = occupancy.occupancy_spine(t.snapshot_desks, t.snapshot_occupied, t.occ_cap, t.locations,
+                                      t.accounts, c.exclude, c.as_of, account_occ=acct)
     return scorecard.regional_scorecard(
-        target_attainment(spark, tables_dir, config),
-        churn_rate(spark, tables_dir, config),
-        net_retention(spark, tables_dir, config),
-        regional_sales(spark, tables_dir, config),
+        occupancy.target_attainment(spine, t.occupancy_targets),
+        retention.churn_rate(t.churn_events, acct, t.locations, c.exclude, c.churn_target),
+        retention.net_retention(acct),
+        regional_sales(spark, t, c),
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -92,10 +93,13 @@ def default_output(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` with a reliable checkpoint in the cluster's checkpoint folder and
-    return a frame that reads it back, cutting the lineage behind it. A session without a
-    checkpoint folder gets one under the shared work folder."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` once as a Parquet table in the shared work folder (the cluster's
+    checkpoint folder) and return a frame that reads it, cutting the lineage behind it.
+
+    A written table is computed once, survives the loss of executors, and carries file
+    statistics the planner can use; an eager RDD checkpoint would compute the plan twice.
+    """
+    spark = df.sparkSession
+    path = os.path.join(work_root(spark), "_materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

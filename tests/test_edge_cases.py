@@ -91,11 +91,12 @@ def test_churn_divides_by_live_occupancy(spark, locs):
     churn = spark.createDataFrame([(date(2001, 1, 15), "east", "u1", "A", 2)],
                                   "month date, location_uuid string, reservable_uuid string, account_uuid string, real_capacity bigint")
     occ = spark.createDataFrame([occ_row(J, "east", "u1", "A", 10, 8)], OCC)
-    row = retention.churn_rate(churn, occ, locs, ["India"], 1000).collect()[0]
+    acct = retention.account_occupancy(occ, locs, ["India"])
+    row = retention.churn_rate(churn, acct, locs, ["India"], 1000).collect()[0]
     assert (row["month"], row["desk_churn"], row["churn_perc"], row["churn_target"], row["churn_perc_to_target"]) == (
         J, 2, 0.25, 1000, 0.0)
     # Without live occupancy the pair is absent, so the report shows NULL churn.
-    assert retention.churn_rate(churn, occ.limit(0), locs, ["India"], 1000).count() == 0
+    assert retention.churn_rate(churn, acct.limit(0), locs, ["India"], 1000).count() == 0
 
 
 def test_retention_looks_forward_and_ignores_new_accounts(spark, locs):
