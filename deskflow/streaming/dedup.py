@@ -47,9 +47,10 @@ class KeyedTransactions:
         try:
             stored = self._stored(cols)
             if stored is not None:
-                touched = incoming.select("bucket").distinct()
+                # At most ``buckets`` values: a literal filter prunes the table to them.
+                touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
                 merged = latest_versions(
-                    stored.join(touched, "bucket", "left_semi").drop("bucket").unionByName(incoming.drop("bucket")),
+                    stored.where(F.col("bucket").isin(touched)).drop("bucket").unionByName(incoming.drop("bucket")),
                     self.key, self.order,
                 ).withColumn("bucket", self._bucket())
             else:

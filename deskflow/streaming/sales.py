@@ -68,10 +68,14 @@ class RegionalSalesStream:
         try:
             (partials.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month", "batch_id").parquet(self.ledger_path))
-            months = partials.select("month").distinct()
+            # The touched months are a calendar-bounded list; filtering on them as literals
+            # prunes the ledger to those month partitions.
+            months = [r["month"] for r in partials.select("month").distinct().collect()]
+            if not months:
+                return
             # Read back with the declared schema: an empty batch leaves no data files.
-            ledger = self.spark.read.schema(partials.schema).parquet(self.ledger_path).join(
-                months, "month", "left_semi")
+            ledger = self.spark.read.schema(partials.schema).parquet(self.ledger_path).where(
+                F.col("month").isin(months))
             (totals_from_ledger(ledger).repartition("month").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.totals_path))
         finally:
