@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--profiles", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--run-at", type=datetime.fromisoformat, default=None)
+    s.add_argument("--profiles-format", choices=["parquet", "jsonl"], default="parquet")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--tables", required=True)
@@ -65,7 +66,8 @@ def main(argv: list[str] | None = None) -> int:
             print("rewrote months:", ", ".join(m.isoformat() for m in months) or "none")
     elif args.cmd == "override-sync":
         cfg = SyncConfig(run_at=args.run_at) if args.run_at else SyncConfig()
-        sync.override_sync(spark, args.sheet, args.overrides, args.profiles, args.out, cfg)
+        sync.OverrideSync(spark, args.sheet, args.overrides, args.profiles, args.out, cfg,
+                          profiles_format=args.profiles_format).run()
     else:
         _query(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
     return 0

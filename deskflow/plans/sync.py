@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from deskflow.config import SyncConfig
 from deskflow.functions.profiles import PROFILE_FIELDS
 from deskflow.operators import enrichment
+from deskflow.sources.profiles import read_profiles
 from deskflow.sources.schemas import struct
 from deskflow.sources.sheet import read_sheet
 from deskflow.sources.sinks import read_run, run_id_of, write_run
@@ -43,7 +44,8 @@ class OverrideSync:
     """One run of the sync: inputs, output folder and the run time."""
 
     def __init__(self, spark: SparkSession, sheet_path: str, overrides_path: str,
-                 profiles_path: str, out_root: str, config: SyncConfig | None = None):
+                 profiles_path: str, out_root: str, config: SyncConfig | None = None,
+                 profiles_format: str = "parquet"):
         self.spark = spark
         self.config = config or SyncConfig()
         self.run_at: datetime = self.config.run_at
@@ -51,6 +53,7 @@ class OverrideSync:
         self.sheet_path = sheet_path
         self.overrides_path = overrides_path
         self.profiles_path = profiles_path
+        self.profiles_format = profiles_format
         self.out_root = out_root.rstrip("/")
         self.staged_path = os.path.join(self.out_root, "staged_requests")
         self.history_path = os.path.join(self.out_root, "profile_history")
@@ -67,7 +70,7 @@ class OverrideSync:
     def classify(self) -> DataFrame:
         """New requests with their payload and the gate's decision (not written)."""
         sheet = read_sheet(self.spark, self.sheet_path)
-        profiles = self.spark.read.parquet(self.profiles_path).select("domain", "payload")
+        profiles = read_profiles(self.spark, self.profiles_path, self.profiles_format)
         return enrichment.enrich_by_domain(enrichment.new_overrides(sheet, self._overrides()), profiles)
 
     def staged(self) -> DataFrame:

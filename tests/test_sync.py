@@ -167,3 +167,17 @@ def test_gate_quarantines_unparsable_payloads(spark):
     gate = profile_gate(spark, folder, quarantine_path=quarantine)
     assert gate.count() == 8
     assert [r["domain"] for r in spark.read.parquet(quarantine).collect()] == ["c8.example"]
+
+
+def test_profiles_read_from_json_lines(spark):
+    from deskflow.sources.profiles import read_profiles
+    folder = tempfile.mkdtemp(prefix="profiles-")
+    lines = [json.dumps({"domain": "c1.example", "payload": json.loads(doc(1, {"employees": 3})),
+                         "fetched_at": "2019-06-01 00:00:00"}),
+             json.dumps({"domain": "c3.example", "payload": json.loads(doc(3, {})), "fetched_at": "2019-06-01 00:00:00"}),
+             ""]
+    spark.createDataFrame([(ln,) for ln in lines], "value string").write.text(os.path.join(folder, "landing"))
+    prof = read_profiles(spark, os.path.join(folder, "landing"), "jsonl")
+    got = {r["domain"]: (r["accepted"], r["company_id"]) for r in enrichment.profile_gate(prof).collect()}
+    assert got == {"c1.example": (True, "org-1"), "c3.example": (False, "org-3")}
+    assert prof.where("fetched_at IS NULL").count() == 0
