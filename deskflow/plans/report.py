@@ -241,6 +241,10 @@ def refresh_report_months(spark: SparkSession, tables_dir: str, path: str, since
 
     Only the touched months are built; Catalyst pushes that month filter below the joins
     and aggregations wherever it is exact, so a refresh computes less than a rebuild.
+
+    The refresh is exact for the ``as_of`` the table was built with. A new as_of moves
+    every row's ``series_month`` and the company-wide sales window, so a new reporting day
+    needs ``write_report_by_month`` over all months instead.
     """
     t = as_tables(spark, tables_dir)
     months = touched_months(t.desk_transactions, since)
