@@ -55,3 +55,17 @@ def test_dense_ids_cover_one_to_n(spark, sf01):
     rows = sales.account_sales(t.desk_transactions, t.locations, by_region=True, with_id=True)
     ids = sorted(r["id"] for r in rows.select("id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_retention_decomposition_adds_up(spark, sf01, odd):
+    from deskflow.plans import analytics
+    for d in (sf01, odd):
+        rows = analytics.retention_decomposition(spark, d).collect()
+        assert rows
+        by_key = {(r["month"], r["region"]): r for r in rows}
+        for r in rows:
+            assert r["start_desks"] == r["kept_desks"] + r["contraction_desks"] + r["lost_desks"]
+            assert r["end_desks"] == r["kept_desks"] + r["expansion_desks"] + r["new_desks"]
+            nxt = by_key.get((date(r["month"].year + r["month"].month // 12, r["month"].month % 12 + 1, 1), r["region"]))
+            if nxt is not None:
+                assert nxt["start_desks"] == r["end_desks"]
