@@ -8,10 +8,14 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,16 +75,21 @@ def read_run(spark: SparkSession, path: str, run_id: str, schema: StructType) ->
     return df.where(F.col("run_id") == F.lit(run_id)).select(*schema.fieldNames())
 
 
+class NoSharedFolderError(RuntimeError):
+    """Raised when a cluster session names no folder that all of its executors share."""
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder jobs keep their tables and checkpoints in.
+    """The shared folder jobs keep their tables and checkpoints in: the session's
+    ``spark.checkpoint.dir``, or the checkpoint folder set on its context.
 
-    It is the cluster's ``spark.checkpoint.dir``; a session without one falls back to the
-    SQL warehouse folder, which is shared storage on a cluster as well.
+    A local session without either uses the SQL warehouse folder. On a cluster that folder
+    may exist on the driver's machine only, so there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[[^]]*\])?$", spark.sparkContext.master):
+            raise NoSharedFolderError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_deskflow")
     return root.rstrip("/")
 
@@ -92,14 +101,54 @@ def default_output(spark: SparkSession, name: str, tables_dir: str) -> str:
     return os.path.join(work_root(spark), name, key)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` once as a Parquet table in the shared work folder (the cluster's
-    checkpoint folder) and return a frame that reads it, cutting the lineage behind it.
+@dataclass(frozen=True)
+class WorkTable:
+    """An intermediate result written to the shared work folder by this process."""
+
+    frame: DataFrame
+    path: str
+
+    def drop(self) -> None:
+        """Delete the table's files; frames that still read it stop working."""
+        if self.path in _work_tables:
+            jvm, hadoop_conf = _work_tables.pop(self.path)
+            target = jvm.org.apache.hadoop.fs.Path(self.path)
+            target.getFileSystem(hadoop_conf).delete(target, True)
+
+
+_work_tables: dict[str, tuple] = {}
+
+
+@atexit.register
+def _drop_work_tables() -> None:
+    """Delete what this process left in the work folder. A process that is killed leaves its
+    tables behind, as does one whose JVM ended first."""
+    for path in list(_work_tables):
+        with contextlib.suppress(Exception):
+            WorkTable(None, path).drop()
+
+
+def new_work_folder(spark: SparkSession) -> str:
+    """A folder name of its own in the shared work folder, deleted when the process ends."""
+    path = os.path.join(work_root(spark), "_materialized", uuid.uuid4().hex)
+    _work_tables[path] = (spark._jvm, spark._jsc.hadoopConfiguration())
+    return path
+
+
+def write_work_table(df: DataFrame) -> WorkTable:
+    """Write ``df`` once as a Parquet table in the shared work folder and return it as read
+    back, which cuts the lineage behind it.
 
     A written table is computed once, survives the loss of executors, and carries file
     statistics the planner can use; an eager RDD checkpoint would compute the plan twice.
+    Tables are deleted by ``drop``, or at the latest when the process ends.
     """
     spark = df.sparkSession
-    path = os.path.join(work_root(spark), "_materialized", uuid.uuid4().hex)
+    path = new_work_folder(spark)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return WorkTable(spark.read.schema(df.schema).parquet(path), path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``write_work_table`` for results that are needed until the process ends."""
+    return write_work_table(df).frame
