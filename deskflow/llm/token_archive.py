@@ -45,16 +45,24 @@ class Grammar:
         return np.concatenate([np.ones(1, np.int64), self.lengths])[np.maximum(symbols.astype(np.int64) - self.first + 1, 0)]
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        """All ids behind ``symbols``; one step per level of the rules."""
-        while len(deep := np.flatnonzero(symbols >= self.first)):
-            widths = np.ones(len(symbols), np.int64)
-            widths[deep] = 2
-            at = np.cumsum(widths) - widths
-            out = np.repeat(symbols, widths)
-            pairs = self.rules[symbols[deep] - self.first]
-            out[at[deep]], out[at[deep] + 1] = pairs[:, 0], pairs[:, 1]
-            symbols = out
-        return symbols
+        """All ids behind ``symbols``."""
+        at, spelled = np.cumsum(self.lengths) - self.lengths, np.zeros(int(self.lengths.sum()), np.int64)
+        for rule, (a, b) in enumerate(self.rules.tolist()):  # rules only use earlier ones
+            start = end = int(at[rule])
+            for part in (a, b):
+                earlier = part - self.first
+                if earlier < 0:
+                    spelled[end], end = part, end + 1
+                else:
+                    width = int(self.lengths[earlier])
+                    spelled[end:end + width], end = spelled[at[earlier]:at[earlier] + width], end + width
+        widths = self.lengths_of(symbols)
+        out = np.repeat(symbols, widths)
+        ruled = np.flatnonzero(symbols >= self.first)
+        own = widths[ruled]
+        places = np.repeat(at[symbols[ruled] - self.first] - np.cumsum(own) + own, own) + np.arange(own.sum())
+        out[out >= self.first] = spelled[places]
+        return out
 
     def slice(self, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the expansion; only symbols that overlap it are expanded."""
@@ -67,8 +75,8 @@ class Grammar:
 def compress(ids: np.ndarray, last: np.ndarray, first: int, least: int = 64) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """Re-Pair over ``ids``, all below ``first``; ``last`` marks each document's last id.
 
-    Each round counts pairs and replaces all that are at least a thirty-second as frequent as the
-    most frequent one, until none occurs ``least`` times or symbols run out. Pairs are counted in
+    Each round counts pairs and replaces all that are at least 1/256 as frequent as the most
+    frequent one, until none occurs ``least`` times or symbols run out. Pairs are counted in
     slots; of pairs that share a slot, a round looks at one. Returns the grammar, the symbols left
     and their ``last`` marks.
     """
@@ -84,7 +92,7 @@ def compress(ids: np.ndarray, last: np.ndarray, first: int, least: int = 64) ->
         counts = np.bincount(slots[looked_at], minlength=_SLOTS)
         if counts.max() < least:
             break
-        chosen = np.flatnonzero(counts >= max(least, counts.max() // 32))[:most_symbols - first - len(rules)]
+        chosen = np.flatnonzero(counts >= max(least, counts.max() // 256))[:most_symbols - first - len(rules)]
         rule = np.full(_SLOTS, -1, np.int64)
         rule[chosen] = np.arange(len(chosen))
         at = looked_at[rule[slots[looked_at]] >= 0]
@@ -139,10 +147,8 @@ class Encoder:
         split = [None if "  " in t else t.split(" ") for t in texts]
         split = [w and [w[0], *[" " + x for x in w[1:]]] for w in split]
         new = {x for w in split if w for x in w[1:]}.difference(self.words)
-        if len(self.words) + len(new) > self.words.most:
-            self.words.clear()
-            new = {x for w in split if w for x in w[1:]}
-        self._learn(list(new))
+        self.words.make_room(len(new))
+        self._learn(list(new.difference(self.words.older)))
         return [b"".join(map(self.words.__getitem__, w)) if w else np.array(self._encode(t), "<u4").tobytes() for w, t in zip(split, texts)]
 
 
@@ -165,7 +171,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
         encode, part, offset = Encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for shard, batch in enumerate(pieces(batches, text_col, shard_bytes)):
-            texts = [t + end for t in encode([t or "" for t in batch.column(text_col).to_pylist()])]
+            texts = [t + end for some in pieces(iter([batch]), text_col, 1 << 19) for t in encode([t or "" for t in some.column(text_col).to_pylist()])]
             ids = np.frombuffer(b"".join(texts), "<u4")
             last = np.zeros(len(ids), bool)
             last[np.cumsum([len(t) // 4 for t in texts]) - 1] = True
