@@ -157,7 +157,7 @@ def _packed(values: np.ndarray, kind: str) -> bytes:
 
 
 def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id",
-                  text_col: str = "text", shard_bytes: int = 4 << 20) -> None:
+                  text_col: str = "text", shard_bytes: int = 3 << 19) -> None:
     """Encode every whole text, append ``end_id`` and write the archive to the new folder ``path``.
 
     ``tokenizer`` is the content of a tokenizer file. Documents follow each other by ascending

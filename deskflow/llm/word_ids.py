@@ -16,7 +16,7 @@ class WordIds(dict):
     memory, keeps frequent words and changes no result.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], most: int = 150_000):
+    def __init__(self, encode: Callable[[str], list[int]], most: int = 100_000):
         super().__init__()
         self.encode, self.most, self.older = encode, most, {}
 
