@@ -76,7 +76,7 @@ class Words:
         starts = np.flatnonzero(inside & ~before)
         after = np.zeros(len(inside), bool)
         after[:-1] = inside[1:]
-        after[np.maximum(offsets[1:], 1) - 1] = False
+        after[offsets[offsets > 0] - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
         return cls(data, offsets, np.searchsorted(starts, offsets), span_hashes(data, starts, ends - starts))
 
