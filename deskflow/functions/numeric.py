@@ -30,14 +30,3 @@ def micros_to_double(value: Column | str) -> Column:
     """Divide a sum of floored micro-units back to a double."""
     v = F.col(value) if isinstance(value, str) else value
     return v.cast("double") / F.lit(1000000.0)
-
-
-def id_digest_key(id_col: Column | str) -> Column:
-    """A large decimal derived from the md5 of an id's text: the first 15 hex digits times
-    10^8 plus the last 15 hex digits. Adding it to a value makes equal (id, value) pairs
-    collapse under ``sum_distinct`` while distinct ids stay apart."""
-    c = F.col(id_col) if isinstance(id_col, str) else id_col
-    digest = F.md5(c.cast("string"))
-    head = F.conv(F.left(digest, F.lit(15)), 16, 10).cast("decimal(38,0)")
-    tail = F.conv(F.right(digest, F.lit(15)), 16, 10).cast("decimal(38,0)")
-    return (head * F.lit(100000000).cast("decimal(9,0)") + tail).cast("decimal(38,0)")

@@ -70,9 +70,14 @@ HISTORY_COLUMNS = tuple(c for c, _, _ in PROFILE_FIELDS) + ("tech", "_run_at")
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """The payload as a variant, or NULL when it is not a single well-formed JSON object."""
+    """The payload as a variant, or NULL when it is not a single well-formed JSON object.
+
+    The parser stops after the first value, so the payload must also parse as the only item of
+    an array and as the only member of an object, which text after that value breaks."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.when(p.rlike(r"^\s*\{"), F.try_parse_json(p))
+    alone = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), p, F.lit("}"))).isNotNull()
+    return F.when(p.rlike(r"^\s*\{") & alone, F.try_parse_json(p))
 
 
 def field(doc: Column, path: str, typ: str) -> Column:

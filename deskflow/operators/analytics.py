@@ -236,14 +236,20 @@ def retention_decomposition(account_occ: DataFrame) -> DataFrame:
     ``end_desks = kept + expansion + new``.
 
     Each account's desks this month and next month are brought together by one grouping
-    on (month, account, region) over this month's rows and next month's rows shifted back,
-    so no self-join is needed. NULL accounts are left out. Only months whose next month
+    on (month, account, region) over this month's rows and the rows dated one calendar month
+    later, so accounts are never joined with themselves. NULL accounts are left out. Only months whose next month
     holds rows are reported.
     """
     rows = account_occ.where(F.col("account_uuid").isNotNull()).select("month", "account_uuid", "region", "desk_occ")
     now = rows.select("month", "account_uuid", "region", F.col("desk_occ").alias("_a"), F.lit(None).cast("bigint").alias("_b"))
-    nxt = rows.select(F.add_months("month", -1).alias("month"), "account_uuid", "region",
-                      F.lit(None).cast("bigint").alias("_a"), F.col("desk_occ").alias("_b"))
+    # Dates and the dates a month later: one row per stored date. A date that follows none has the
+    # same day of the month before it, where all of its desks are new.
+    dates = rows.select("month").distinct()
+    follows = dates.select("month", F.add_months("month", 1).alias("_next")).join(dates.select(F.col("month").alias("_next")), "_next")
+    first = dates.join(follows.select(F.col("_next").alias("month")), "month", "left_anti")
+    follows = follows.select("month", "_next").unionByName(first.select(F.add_months("month", -1).alias("month"), F.col("month").alias("_next")))
+    nxt = rows.withColumnRenamed("month", "_next").join(follows, "_next").select(
+        "month", "account_uuid", "region", F.lit(None).cast("bigint").alias("_a"), F.col("desk_occ").alias("_b"))
     pairs = (
         now.unionByName(nxt)
         .groupBy("month", "account_uuid", "region")
@@ -260,8 +266,7 @@ def retention_decomposition(account_occ: DataFrame) -> DataFrame:
         F.sum(F.when(a <= 0, b).otherwise(0)).alias("new_desks"),
         F.sum("b").alias("end_desks"),
     )
-    reported = rows.select(F.add_months("month", -1).alias("month")).distinct()
-    return measures.join(reported, "month", "left_semi")
+    return measures.join(follows, "month", "left_semi")
 
 
 def location_churn(churn_events: DataFrame, occ_cap: DataFrame, locations: DataFrame) -> DataFrame:

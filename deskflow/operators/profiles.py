@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions.profiles import field, has_employees_key, parse_payload, text_id
+from deskflow.operators.components import connected_components
 from deskflow.sources.sinks import checkpoint
 
 
@@ -34,30 +35,16 @@ def profile_alias_index(profiles: DataFrame) -> DataFrame:
 
 
 def domain_clusters(alias_index: DataFrame, spark: SparkSession) -> DataFrame:
-    """Connected components of domains linked through shared company ids, by min-label
-    propagation on the domain-company graph until no label changes.
-
-    Each round is two grouped minimums and two joins, and ends with a reliable checkpoint
-    of the labels, so lineage stays one round long and a lost executor costs at most the
-    current round. Rounds grow with the graph's diameter, not its size.
-    """
-    edges = alias_index.select("domain", "company_id").distinct()
-    edges = checkpoint(edges)
-    labels = edges.select("domain").distinct().withColumn("label", F.col("domain"))
-    while True:
-        company = edges.join(labels, "domain").groupBy("company_id").agg(F.min("label").alias("clabel"))
-        proposed = edges.join(company, "company_id").groupBy("domain").agg(F.min("clabel").alias("new"))
-        updated = labels.join(proposed, "domain", "left").select(
-            "domain", F.least("label", F.coalesce("new", "label")).alias("label"),
-            (F.coalesce("new", "label") < F.col("label")).alias("_moved"),
-        )
-        updated = checkpoint(updated)
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.select("domain", "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("domain", F.col("label").alias("cluster_domain"), "cluster_size")
+    """Connected components of domains linked through shared company ids, named by their first
+    domain. Each company links its domains to the first of them, so a company with many domains
+    adds one link for each."""
+    edges = checkpoint(alias_index.select("domain", "company_id").distinct())
+    first = edges.groupBy("company_id").agg(F.min("domain").alias("first_domain"))
+    groups = connected_components(edges.join(first, "company_id"), "domain", "first_domain")
+    labels = edges.select("domain").distinct().join(groups, F.col("domain") == F.col("node"), "left")
+    labels = labels.select("domain", F.coalesce("component", "domain").alias("cluster_domain"))
+    sizes = labels.groupBy("cluster_domain").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_domain").select("domain", "cluster_domain", "cluster_size")
 
 
 def employee_quantiles(profiles: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions.dates import month_start
@@ -67,19 +67,15 @@ def account_occupancy(occ_cap: DataFrame, locations: DataFrame,
 def forward_retention(holdings: DataFrame, holder: str) -> DataFrame:
     """Share of each month's desks whose holder holds desks in the same region next month.
 
-    ``holdings`` has one row per (month, holder, region) with ``desk_occ``. A window over
-    each (holder, region) ordered by month looks at the next row; it counts only when that
-    row is exactly one calendar month later and the holder is not NULL. One shuffle serves
-    both sides, where a self-join would aggregate and shuffle the holdings twice. The
-    result is NULL when nothing matched or the month holds no desks.
+    ``holdings`` has one row per (month, holder, region) with ``desk_occ``. Each row is matched
+    with the row one calendar month after its date, whatever dates lie between; a NULL holder
+    matches nothing. Both sides are aggregated rows, never facts. The result is NULL when nothing
+    matched or the month holds no desks.
     """
-    w = Window.partitionBy(holder, "region").orderBy("month")
-    next_month, next_occ = F.lead("month").over(w), F.lead("desk_occ").over(w)
-    kept = F.when(
-        F.col(holder).isNotNull() & (next_month == F.add_months("month", 1)), next_occ
-    )
+    held = holdings.select("month", "region", "desk_occ", holder, F.add_months("month", 1).alias("_next"))
+    after = holdings.select(F.col("month").alias("_next"), holder, "region", F.col("desk_occ").alias("_next_desk_occ"))
     return (
-        holdings.select("month", "region", "desk_occ", kept.alias("_next_desk_occ"))
+        held.join(after, ["_next", holder, "region"], "left")
         .groupBy("month", "region")
         .agg(F.sum("_next_desk_occ").alias("_kept"), F.sum("desk_occ").alias("_held"))
         .select("month", "region", ratio("_kept", "_held").alias("retention_perc"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.dates import month_start
-from deskflow.functions.numeric import floor_micros, id_digest_key, micros_to_double
+from deskflow.functions.numeric import floor_micros, micros_to_double
 
 MOVE_IN = "Move In"
 
@@ -89,43 +89,29 @@ def in_month_window(ts_col: str, lo: date, hi: date) -> Column:
 
 
 def sum_once(df: DataFrame, keys: Sequence[str], id_col: str, value_col: str,
-             method: str = "distinct", out: str = "goal_micros") -> DataFrame:
+             out: str = "goal_micros") -> DataFrame:
     """Fan-out-safe sum: each id's value counts once per group however often a join repeated
     it. Values are floored to six decimals exactly and returned as a decimal number of
     millionths; NULL values count 0 and NULL ids add nothing. Every group of ``df`` keeps a
     row.
-
-    ``method='distinct'`` removes repeated (key, id, value) rows and sums. ``'hashed'`` is
-    the single-pass form: the distinct sum of value plus an md5-derived id key, minus the
-    distinct sum of the id keys. Both give the same result when each id has one value.
     """
-    if method == "distinct":
-        return (
-            df.select(*keys, id_col, floor_micros(value_col).alias("_micros"))
-            .distinct()
-            .groupBy(*keys)
-            .agg(
-                F.coalesce(
-                    F.sum(F.when(F.col(id_col).isNotNull(), F.col("_micros"))),
-                    F.lit(0).cast("decimal(38,0)"),
-                ).alias(out)
-            )
-        )
-    if method == "hashed":
-        key = id_digest_key(id_col)
-        return df.groupBy(*keys).agg(
+    return (
+        df.select(*keys, id_col, floor_micros(value_col).alias("_micros"))
+        .distinct()
+        .groupBy(*keys)
+        .agg(
             F.coalesce(
-                F.sum_distinct(floor_micros(value_col) + key) - F.sum_distinct(key),
+                F.sum(F.when(F.col(id_col).isNotNull(), F.col("_micros"))),
                 F.lit(0).cast("decimal(38,0)"),
-            ).cast("decimal(38,0)").alias(out)
+            ).alias(out)
         )
-    raise ValueError(f"unknown method {method!r}")
+    )
 
 
-def goal_sum_once(goals: DataFrame, method: str = "distinct") -> DataFrame:
+def goal_sum_once(goals: DataFrame) -> DataFrame:
     """Monthly goal per grouping and selection, each goal id once, floored to six decimals."""
     keys = ["select_grouping", "user_selection", "month"]
-    return sum_once(goals, keys, "id", "goal", method).select(
+    return sum_once(goals, keys, "id", "goal").select(
         *keys, micros_to_double("goal_micros").alias("sales_goal")
     )
 
@@ -140,18 +126,16 @@ def regional_sales(account_sales_by_region: DataFrame, goals: DataFrame) -> Data
     """New, upgraded and total desks and the regional goal per region and month.
 
     Sales and goals are each reduced to one row per (region, month) before they meet, so
-    neither side can multiply the other. Sales without a goal show goal 0; goals without
-    sales fall into a single row with region and month NULL, as a full outer match grouped
-    by the sales keys would give.
+    neither side can multiply the other. Sales without a goal show goal 0; all other
+    goals, company-wide ones included, fall into a single row with region and month NULL, as a
+    full outer match grouped by the sales keys would give.
     """
     sales = _region_totals(account_sales_by_region, ["region", "month"])
-    region_goals = sum_once(
-        goals.where(F.col("select_grouping") == F.lit("Region")),
-        ["user_selection", "month"], "id", "goal",
-    )
+    all_goals = sum_once(goals, ["select_grouping", "user_selection", "month"], "id", "goal")
     joined = sales.join(
-        region_goals,
-        (sales["region"] == region_goals["user_selection"]) & (sales["month"] == region_goals["month"]),
+        all_goals,
+        (all_goals["select_grouping"] == F.lit("Region")) & (sales["region"] == all_goals["user_selection"])
+        & (sales["month"] == all_goals["month"]),
         "full",
     )
     # Goal rows without sales have NULL sales keys, so they fall into one (NULL, NULL) group.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from deskflow.config import SyncConfig
 from deskflow.operators import enrichment
-from deskflow.sources.sinks import default_output, replace_table
+from deskflow.plans.sync import HISTORY_SCHEMA, REJECTS_SCHEMA
+from deskflow.sources.sinks import default_output, read_run, replace_table, run_id_of, write_run
 from deskflow.sources.tables import Tables
 
 
@@ -43,10 +44,19 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_by_domain(spark, tables_dir).where(F.col("accepted"))
 
 
-def flatten_profiles(spark: SparkSession, tables_dir: str, config: SyncConfig | None = None) -> DataFrame:
-    """History rows of the accepted new requests."""
+def history_rows(spark: SparkSession, tables_dir: str, config: SyncConfig | None = None) -> DataFrame:
+    """History rows of the accepted new requests, without recording them."""
+    return enrichment.flatten_profiles(_accepted(spark, tables_dir), (config or SyncConfig()).run_at)
+
+
+def flatten_profiles(spark: SparkSession, tables_dir: str, config: SyncConfig | None = None,
+                     history_path: str | None = None) -> DataFrame:
+    """Record the history rows of the accepted new requests under the run and return them as
+    written. A retry of the run replaces its rows."""
     c = config or SyncConfig()
-    return enrichment.flatten_profiles(_accepted(spark, tables_dir), c.run_at)
+    path = history_path or default_output(spark, "profile_history", tables_dir)
+    write_run(history_rows(spark, tables_dir, c), path, run_id_of(c.run_at))
+    return read_run(spark, path, run_id_of(c.run_at), HISTORY_SCHEMA)
 
 
 def override_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +64,12 @@ def override_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.override_entries(_accepted(spark, tables_dir))
 
 
-def rejection_alerts(spark: SparkSession, tables_dir: str, config: SyncConfig | None = None) -> DataFrame:
-    """Alerts for the rejected new requests."""
+def rejection_alerts(spark: SparkSession, tables_dir: str, config: SyncConfig | None = None,
+                     rejects_path: str | None = None) -> DataFrame:
+    """Record alerts for the rejected new requests under the run and return them as written. A
+    retry of the run replaces them."""
     c = config or SyncConfig()
     rejected = enrich_by_domain(spark, tables_dir).where(~F.col("accepted"))
-    return enrichment.rejection_alerts(rejected, c.alert_subject)
+    path = rejects_path or default_output(spark, "rejects", tables_dir)
+    write_run(enrichment.rejection_alerts(rejected, c.alert_subject), path, run_id_of(c.run_at))
+    return read_run(spark, path, run_id_of(c.run_at), REJECTS_SCHEMA)

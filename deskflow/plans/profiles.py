@@ -28,4 +28,4 @@ def approx_employee_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def profile_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of this run's profile history rows that fill each field."""
     fields = [c for c in HISTORY_COLUMNS if c not in ("tech", "_run_at")]
-    return profiles.field_coverage(enrichment.flatten_profiles(spark, tables_dir), fields)
+    return profiles.field_coverage(enrichment.history_rows(spark, tables_dir), fields)

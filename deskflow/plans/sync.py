@@ -11,6 +11,9 @@ Order of work, each step keyed by the run id (the run's wall-clock time):
 4. ``write_overrides``: the recorded overrides plus this run's entries, written last as
    this run's version of the override table.
 
+The output folder's own override table may be the input: each day then goes on from the
+version that the run before it wrote.
+
 A stop after any step is repaired by running the job again with the same ``run_at``; no
 step appends twice, and no step writes onto a path the run reads.
 """
@@ -29,7 +32,7 @@ from deskflow.operators import enrichment
 from deskflow.sources.profiles import read_profiles
 from deskflow.sources.schemas import struct
 from deskflow.sources.sheet import read_sheet
-from deskflow.sources.sinks import read_run, run_id_of, write_run
+from deskflow.sources.sinks import latest_run, read_run, run_id_of, run_path, run_written, write_run
 
 STAGED_SCHEMA = struct([("uuid", "string"), ("name", "string"), ("parent_domain", "string"),
                         ("decided_by", "string"), ("payload", "string"), ("accepted", "boolean")])
@@ -59,6 +62,12 @@ class OverrideSync:
         self.history_path = os.path.join(self.out_root, "profile_history")
         self.rejects_path = os.path.join(self.out_root, "rejects")
         self.overrides_out = os.path.join(self.out_root, "org_overrides")
+        if os.path.normpath(overrides_path) == os.path.normpath(self.overrides_out):
+            # The sync's own table has a version for each run: go on from the last one.
+            last = latest_run(spark, self.overrides_out, self.run_id)
+            if last is None:
+                raise ValueError(f"{overrides_path} holds no version from before run {self.run_id}")
+            self.overrides_path = run_path(self.overrides_out, last)
 
     @property
     def inputs(self) -> list[str]:
@@ -78,7 +87,7 @@ class OverrideSync:
 
     def stage(self) -> DataFrame:
         """Write the classified batch once per run and return it as written."""
-        if self.staged().limit(1).count() == 0:
+        if not run_written(self.spark, self.staged_path, self.run_id):
             write_run(self.classify(), self.staged_path, self.run_id, self.inputs)
         return self.staged()
 

@@ -51,28 +51,47 @@ def run_id_of(run_at) -> str:
     return run_at.strftime("%Y%m%dT%H%M%S")
 
 
+def run_path(path: str, run_id: str) -> str:
+    """Folder of one run's partition of the table at ``path``."""
+    return os.path.join(path, f"run_id={run_id}")
+
+
 def write_run(df: DataFrame, path: str, run_id: str, inputs: Iterable[str] = ()) -> None:
     """Write ``df`` as the ``run_id`` partition of the table at ``path``, replacing only that
-    partition. Re-running one run is idempotent; other runs are left untouched."""
-    check_not_input(path, inputs)
-    (
-        df.withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    partition, also when ``df`` has no rows. Re-running one run is idempotent; other runs are
+    left untouched and may be among the inputs."""
+    target = run_path(path, run_id)
+    check_not_input(target, inputs)
+    df.write.mode("overwrite").parquet(target)
 
 
-def read_run(spark: SparkSession, path: str, run_id: str, schema: StructType) -> DataFrame:
-    """Read one run's partition with the declared schema; an absent table or run reads as an
-    empty frame of that schema."""
-    full = StructType(list(schema.fields)).add("run_id", "string")
+def run_written(spark: SparkSession, path: str, run_id: str) -> bool:
+    """Whether a run's partition was written to the end; it may hold no rows."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(run_path(path, run_id), "_SUCCESS"))
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
+def latest_run(spark: SparkSession, path: str, before: str) -> str | None:
+    """Id of the last run written before run ``before``, if there is one."""
+    runs = read_if_written(spark, path, StructType().add("run_id", "string"))
+    return runs.where(F.col("run_id") < before).agg(F.max("run_id")).first()[0]
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path`` with the declared schema, or an empty frame if there is no such
+    path. Any other failure to read it is raised."""
     try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return df.where(F.col("run_id") == F.lit(run_id)).select(*schema.fieldNames())
+
+
+def read_run(spark: SparkSession, path: str, run_id: str, schema: StructType) -> DataFrame:
+    """One run's partition with the declared schema; an absent table or run reads as empty."""
+    full = StructType(list(schema.fields)).add("run_id", "string")
+    return read_if_written(spark, path, full).where(F.col("run_id") == F.lit(run_id)).select(*schema.fieldNames())
 
 
 class NoSharedFolderError(RuntimeError):

@@ -35,22 +35,26 @@ class KeyedTransactions:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def _stored(self, columns: list[str]) -> DataFrame | None:
+    def _stored(self) -> DataFrame | None:
+        """The stored rows with the columns of all batches so far, or None before the first one.
+        Any other failure to read them stops the stream, so they are never replaced unread."""
         try:
-            return self.spark.read.parquet(self.table_path).select(*columns, "bucket")
-        except AnalysisException:
+            return self.spark.read.option("mergeSchema", "true").parquet(self.table_path)
+        except AnalysisException as e:
+            # An empty first batch leaves a folder without data files.
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        cols = batch.columns
         incoming = latest_versions(batch, self.key, self.order).withColumn("bucket", self._bucket()).persist()
         try:
-            stored = self._stored(cols)
+            stored = self._stored()
             if stored is not None:
                 # At most ``buckets`` values: a literal filter prunes the table to them.
                 touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
                 merged = latest_versions(
-                    stored.where(F.col("bucket").isin(touched)).drop("bucket").unionByName(incoming.drop("bucket")),
+                    stored.where(F.col("bucket").isin(touched)).drop("bucket").unionByName(incoming.drop("bucket"), allowMissingColumns=True),
                     self.key, self.order,
                 ).withColumn("bucket", self._bucket())
             else:
@@ -67,4 +71,4 @@ class KeyedTransactions:
                 .option("checkpointLocation", self.checkpoint).trigger(**trigger).start())
 
     def table(self, columns: list[str]) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*columns)
+        return self.spark.read.option("mergeSchema", "true").parquet(self.table_path).select(*columns)

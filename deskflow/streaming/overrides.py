@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from deskflow.config import SyncConfig
 from deskflow.operators import enrichment
 from deskflow.sources.sheet import CSV_OPTIONS, SHEET_SCHEMA
-from deskflow.sources.sinks import write_run
+from deskflow.sources.sinks import read_if_written, write_run
 from deskflow.plans.sync import HISTORY_SCHEMA, OVERRIDES_SCHEMA, REJECTS_SCHEMA
 
 
@@ -39,11 +39,7 @@ class OverrideRequestStream:
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def _entries(self) -> DataFrame:
-        cols = OVERRIDES_SCHEMA.fieldNames()
-        try:
-            return self.spark.read.parquet(self.entries_path).select(*cols, F.col("run_id"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], OVERRIDES_SCHEMA).withColumn("run_id", F.lit(None).cast("string"))
+        return read_if_written(self.spark, self.entries_path, StructType(list(OVERRIDES_SCHEMA.fields)).add("run_id", "string"))
 
     @staticmethod
     def run_id(batch_id: int) -> str:
@@ -53,7 +49,11 @@ class OverrideRequestStream:
         rid = self.run_id(batch_id)
         earlier = self._entries().where(F.col("run_id") < F.lit(rid)).drop("run_id")
         recorded = self.base.unionByName(earlier)
-        staged = enrichment.enrich_by_domain(enrichment.new_overrides(batch, recorded), self.profiles).persist()
+        staged = enrichment.enrich_by_domain(enrichment.new_overrides(batch, recorded), self.profiles)
+        # One request for each account, as if they had come in batches of their own; one that is
+        # accepted comes first.
+        best = Window.partitionBy("uuid").orderBy(F.desc("accepted"), "parent_domain", "name", "decided_by")
+        staged = staged.withColumn("_rank", F.row_number().over(best)).where("_rank = 1 OR uuid IS NULL").drop("_rank").persist()
         try:
             accepted, rejected = staged.where(F.col("accepted")), staged.where(~F.col("accepted"))
             write_run(enrichment.flatten_profiles(accepted, self.config.run_at), self.history_path, rid)

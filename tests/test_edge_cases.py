@@ -150,24 +150,25 @@ def test_move_in_with_transfer_type_counts_twice(spark, locs):
 
 def test_unmatched_goals_collapse_into_one_null_row(spark, locs):
     tx = spark.createDataFrame([(1, ts(J), "A", "n", "west", "Move In", None, 4, ts(J))], TX)
-    goals = spark.createDataFrame([(1, "Region", "East", J, Decimal("50")), (2, "Region", "North", F_, Decimal("7"))],
+    goals = spark.createDataFrame([(1, "Region", "East", J, Decimal("50")), (2, "Region", "North", F_, Decimal("7")),
+                                   (3, "Global", "Global", J, Decimal("100")), (3, "Global", "Global", J, Decimal("100")),
+                                   (4, "Global", "West", J, Decimal("1000"))],
                                   GOALS)
     rows = {(r["region"], r["month"]): r for r in
             sales.regional_sales(sales.account_sales(tx, locs, by_region=True), goals).collect()}
     assert rows[("West", J)]["sales_goal"] == 0.0 and rows[("West", J)]["total_desk_sales"] == 4
-    assert rows[(None, None)]["sales_goal"] == 57.0 and rows[(None, None)]["new_sales"] == 0
+    assert rows[(None, None)]["sales_goal"] == 1157.0 and rows[(None, None)]["new_sales"] == 0
     assert len(rows) == 2
 
 
-@pytest.mark.parametrize("method", ["distinct", "hashed"])
-def test_goals_count_once_per_id_and_floor_exactly(spark, method):
+def test_goals_count_once_per_id_and_floor_exactly(spark):
     goals = spark.createDataFrame([
         (1, "Region", "East", J, Decimal("10.5")), (1, "Region", "East", J, Decimal("10.5")),
         (2, "Region", "East", J, Decimal("10.5")), (3, "Region", "East", J, None),
         (4, "Region", "West", J, Decimal("0.1234567")), (5, "Region", "West", F_, Decimal("1.005")),
         (None, "Region", "North", J, Decimal("3")),
     ], GOALS)
-    got = {(r["user_selection"], r["month"]): r["sales_goal"] for r in sales.goal_sum_once(goals, method).collect()}
+    got = {(r["user_selection"], r["month"]): r["sales_goal"] for r in sales.goal_sum_once(goals).collect()}
     assert got == {("East", J): 21.0, ("West", J): 0.123456, ("West", F_): 1.005, ("North", J): 0.0}
 
 
@@ -175,8 +176,7 @@ def test_goal_sum_ignores_join_fan_out(spark):
     goals = spark.createDataFrame([(1, "Region", "East", J, Decimal("2.5")), (2, "Region", "East", J, Decimal("1"))],
                                   GOALS)
     fanned = goals.unionByName(goals).unionByName(goals.where("id = 1"))
-    for method in ("distinct", "hashed"):
-        assert [r["sales_goal"] for r in sales.goal_sum_once(fanned, method).collect()] == [3.5]
+    assert [r["sales_goal"] for r in sales.goal_sum_once(fanned).collect()] == [3.5]
 
 
 def test_trailing_window_uses_local_time():

@@ -45,9 +45,8 @@ def test_sum_once_equals_brute_force_under_repetition(spark, rows, repeat):
     rows = [(g, s, m, first.setdefault(g, v) if g is not None else v) for g, s, m, v in rows]
     df = spark.createDataFrame([(g, "Region", s, m, v) for g, s, m, v in rows] * repeat, GOALS)
     want = brute_force(rows)
-    for method in ("distinct", "hashed"):
-        got = {(r["user_selection"], r["month"]): r["sales_goal"] for r in sales.goal_sum_once(df, method).collect()}
-        assert got == want
+    got = {(r["user_selection"], r["month"]): r["sales_goal"] for r in sales.goal_sum_once(df).collect()}
+    assert got == want
 
 
 def test_dense_ids_cover_one_to_n(spark, sf01):

@@ -91,6 +91,14 @@ def test_keyed_table_keeps_latest_version(spark):
     assert got == {1: 6, 2: 1, 3: 2}
 
 
+def test_keyed_table_takes_new_columns_and_keeps_stored_rows(spark):
+    job = KeyedTransactions(spark, tempfile.mkdtemp(prefix="stream-"), buckets=2)
+    job._apply(spark.createDataFrame([(i, 1, "a") for i in range(20)], "transaction_id long, recorded_at long, x string"), 0)
+    job._apply(spark.createDataFrame([(i, 2, "b", "new") for i in range(3)], "transaction_id long, recorded_at long, x string, y string"), 1)
+    rows = job.table(["transaction_id", "x", "y"]).collect()
+    assert sorted(tuple(r) for r in rows) == [(i, "b", "new") if i < 3 else (i, "a", None) for i in range(20)]
+
+
 def _doc(i):
     return json.dumps({"id": f"org-{i}", "name": f"Co {i}", "metrics": {"employees": i}})
 
@@ -114,3 +122,7 @@ def test_override_requests_are_recorded_once(spark):
     assert got == sorted([("earlier", "org-0", "c0.example", "R0"), ("t", "org-1", "c1.example", "A1"),
                           ("t", "org-2", "c2.example", "A2")])
     assert job.rejects().count() == 1 and job.history().count() == 2
+    # Several requests for one account in one batch are recorded once, and the usable one wins.
+    requests = [("A3", "Gamma", "nowhere.example", "t"), ("A3", "Gamma", "c3.example", "t"), ("A3", "Gamma", "c3.example", "t")]
+    job._apply(spark.createDataFrame(requests, SHEET_SCHEMA), 9)
+    assert job.overrides().where("company_uuid = 'A3'").collect() == [("t", "org-3", "c3.example", "A3")]

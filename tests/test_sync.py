@@ -8,6 +8,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from deskflow.config import SyncConfig
@@ -119,13 +120,50 @@ def test_sync_duplicates_restart_and_second_run(spark):
                            ("team", "org-1", "c1.example", "B1")])
     assert job.history().count() == 4 and job.rejects().count() == 1
     # Next day: the new table is the input; only the rejected request comes back.
-    ov2 = os.path.join(folder, "org_overrides_v2.parquet")
-    table.write.parquet(ov2)
-    nxt = OverrideSync(spark, paths[0], ov2, paths[2], out, SyncConfig(run_at=datetime(2019, 7, 2, 3)))
+    nxt = OverrideSync(spark, paths[0], os.path.join(out, "org_overrides"), paths[2], out, SyncConfig(run_at=datetime(2019, 7, 2, 3)))
     assert nxt.run().count() == table.count()
     assert nxt.rejects().count() == 1 and nxt.history().count() == 0
 
 
+def test_rerun_without_rows_clears_its_partition_and_keeps_others(spark):
+    from deskflow.sources.sinks import UnsafeWriteError, latest_run, read_run, run_path, run_written, write_run
+    path = os.path.join(tempfile.mkdtemp(prefix="runs-"), "t")
+    rows = spark.range(3)
+    write_run(rows, path, "a")
+    write_run(rows, path, "b")
+    write_run(rows.limit(0), path, "b")
+    assert read_run(spark, path, "a", rows.schema).count() == 3 and read_run(spark, path, "b", rows.schema).count() == 0
+    assert run_written(spark, path, "b") and not run_written(spark, path, "c") and latest_run(spark, path, "b") == "a"
+    with pytest.raises(UnsafeWriteError):
+        write_run(read_run(spark, path, "a", rows.schema), path, "a", [run_path(path, "a")])
+
+
+def test_work_tables_are_deleted(spark):
+    from deskflow.sources.sinks import write_work_table
+    table = write_work_table(spark.range(3))
+    assert table.frame.count() == 3 and os.path.exists(table.path.removeprefix("file:"))
+    table.drop()
+    assert not os.path.exists(table.path.removeprefix("file:"))
+
+
+@pytest.mark.parametrize("payload, parsed", [('{"a":1}', True), (' {"a": [1]}\n', True), ('{"a":1} xyz', False), ('{"a":1}{"b":2}', False),
+                                             ('{"a":1},{"b":2}', False), ('{"a":1},"b":2', False), ('{"a":1', False), ("[1]", False), (None, False)])
+def test_gate_accepts_one_json_object_only(spark, payload, parsed):
+    from deskflow.functions.profiles import parse_payload
+    df = spark.createDataFrame([(payload,)], "payload string")
+    assert df.select(parse_payload("payload").isNotNull()).first()[0] == parsed
+
+
+def test_history_and_alerts_are_recorded_by_run(spark, sf01):
+    from deskflow.plans.enrichment import flatten_profiles, rejection_alerts
+    root = tempfile.mkdtemp(prefix="records-")
+    for query, name in ((flatten_profiles, "history_path"), (rejection_alerts, "rejects_path")):
+        path = os.path.join(root, name)
+        rows = [query(spark, sf01, **{name: path}).count() for _ in range(2)]
+        stored = spark.read.parquet(path)
+        assert rows[0] == rows[1] == stored.count() > 0 and stored.select("run_id").distinct().count() == 1
+
+
 def test_empty_batch_keeps_table_and_schema(spark):
     folder = tempfile.mkdtemp(prefix="sync-")
     paths = _inputs(spark, folder, [("R1", "Rec", "c1.example", "team")], [("earlier", "org-x", "old.example", "R1")])
