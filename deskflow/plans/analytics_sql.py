@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the drill-down, trend and cohort queries, with the
 bundled configuration ('India' excluded, sales window 2018-07-01 to 2019-07-01)."""
 
-from deskflow.plans.report_sql import with_report_ctes
+from deskflow.plans import report_sql
+from deskflow.plans.report_sql import over
 
 _ORD = "(year({m}) * 12 + month({m}))"
 _ACTIVE = """
@@ -21,40 +22,40 @@ WHERE oc.bom_or_eom = 'bom'
 GROUP BY 1, 2, 3
 """
 
-REGION_OCCUPANCY_TREND_SQL = with_report_ctes("""
+REGION_OCCUPANCY_TREND_SQL = over("""
 SELECT a.month, a.region, a.desk_occ_bom, p.desk_occ_bom AS prev_desk_occ_bom,
        a.desk_occ_bom - p.desk_occ_bom AS change,
        (a.desk_occ_bom - p.desk_occ_bom) / NULLIF(CAST(p.desk_occ_bom AS DOUBLE), 0) AS change_perc
-FROM live_util a
-LEFT JOIN live_util p ON p.region = a.region AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = a.month
-""")
+FROM live_utilization a
+LEFT JOIN live_utilization p ON p.region = a.region AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = a.month
+""", live_utilization=report_sql.LIVE_UTILIZATION_SQL)
 
-TRAILING_SALES_BY_REGION_SQL = with_report_ctes(f"""
+TRAILING_SALES_BY_REGION_SQL = over(f"""
 , t AS (SELECT region, month, CAST(SUM(new_sales) + SUM(upgrades) AS BIGINT) AS total_desk_sales
-        FROM acct_sales_region WHERE region IS NOT NULL GROUP BY 1, 2)
+        FROM account_sales_by_region WHERE region IS NOT NULL GROUP BY 1, 2)
 SELECT region, month, total_desk_sales,
        CAST(SUM(total_desk_sales) OVER w AS BIGINT) AS trailing_12m_sales,
        CAST(COUNT(*) OVER w AS INTEGER) AS months_present
 FROM t
 WINDOW w AS (PARTITION BY region ORDER BY {_ORD.format(m='month')} RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
-""")
+""", account_sales_by_region=report_sql.ACCOUNT_SALES_BY_REGION_SQL)
 
-SALES_GOAL_ATTAINMENT_YTD_SQL = with_report_ctes("""
-, r AS (SELECT * FROM sales_by_region WHERE region IS NOT NULL AND month IS NOT NULL),
+SALES_GOAL_ATTAINMENT_YTD_SQL = over("""
+, r AS (SELECT * FROM regional_sales WHERE region IS NOT NULL AND month IS NOT NULL),
 y AS (SELECT region, month,
              CAST(SUM(total_desk_sales) OVER w AS BIGINT) AS ytd_sales, SUM(sales_goal) OVER w AS ytd_goal
       FROM r WINDOW w AS (PARTITION BY region, year(month) ORDER BY month
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT region, month, ytd_sales, ytd_goal, ytd_sales / NULLIF(ytd_goal, 0) AS ytd_perc_to_goal FROM y
-""")
+""", regional_sales=report_sql.REGIONAL_SALES_SQL)
 
-TOP_ACCOUNTS_BY_REGION_SQL = with_report_ctes("""
+TOP_ACCOUNTS_BY_REGION_SQL = over("""
 SELECT month, region, CAST(rank AS INTEGER) AS rank, account_uuid, desk_occ FROM (
   SELECT month, region, account_uuid, desk_occ,
          row_number() OVER (PARTITION BY month, region ORDER BY desk_occ DESC, account_uuid COLLATE "C" ASC) AS rank
-  FROM account_occ WHERE account_uuid IS NOT NULL AND desk_occ > 0
+  FROM account_occupancy WHERE account_uuid IS NOT NULL AND desk_occ > 0
 ) WHERE rank <= 10
-""")
+""", account_occupancy=report_sql.ACCOUNT_OCCUPANCY_SQL)
 
 ACCOUNT_TENURE_SQL = f"WITH {_ACTIVE}" + f"""
 SELECT account_uuid, MIN(month) AS first_month, MAX(month) AS last_month,
@@ -141,17 +142,17 @@ FROM a JOIN locations l ON l.location_uuid = a.location_uuid
 GROUP BY 1, 2, 3
 """
 
-ACCOUNT_SALES_RANK_SQL = with_report_ctes("""
+ACCOUNT_SALES_RANK_SQL = over("""
 SELECT CAST(row_number() OVER (ORDER BY new_sales DESC, account_uuid COLLATE "C") AS INTEGER) AS rank,
        account_uuid, new_sales, upgrades
 FROM (SELECT account_uuid, CAST(SUM(new_sales) AS BIGINT) AS new_sales, CAST(SUM(upgrades) AS BIGINT) AS upgrades
-      FROM acct_sales_global WHERE month >= DATE '2018-07-01' AND month < DATE '2019-07-01'
+      FROM account_sales_global WHERE month >= DATE '2018-07-01' AND month < DATE '2019-07-01'
       GROUP BY 1)
 ORDER BY new_sales DESC, account_uuid COLLATE "C" LIMIT 100
-""")
+""", account_sales_global=report_sql.ACCOUNT_SALES_GLOBAL_SQL)
 
-RETENTION_DECOMPOSITION_SQL = with_report_ctes("""
-, cur AS (SELECT month, account_uuid, region, desk_occ FROM account_occ WHERE account_uuid IS NOT NULL),
+RETENTION_DECOMPOSITION_SQL = over("""
+, cur AS (SELECT month, account_uuid, region, desk_occ FROM account_occupancy WHERE account_uuid IS NOT NULL),
 pairs AS (
   SELECT COALESCE(a.month, CAST(b.month - INTERVAL 1 MONTH AS DATE)) AS month,
          COALESCE(a.region, b.region) AS region,
@@ -170,7 +171,7 @@ SELECT month, region,
 FROM pairs
 WHERE month IN (SELECT CAST(month - INTERVAL 1 MONTH AS DATE) FROM cur)
 GROUP BY 1, 2
-""")
+""", account_occupancy=report_sql.ACCOUNT_OCCUPANCY_SQL)
 
 LOCATION_CHURN_SQL = """
 WITH c AS (
@@ -188,21 +189,23 @@ FROM c LEFT JOIN o ON o.month = c.month AND o.location_uuid = c.location_uuid
 LEFT JOIN locations l ON l.location_uuid = c.location_uuid
 """
 
-ORGANIZATION_SALES_SQL = with_report_ctes("""
+ORGANIZATION_SALES_SQL = over("""
 SELECT s.month, a.organization_uuid, CAST(SUM(s.new_sales) AS BIGINT) AS new_sales,
        CAST(SUM(s.upgrades) AS BIGINT) AS upgrades, CAST(SUM(s.new_sales) + SUM(s.upgrades) AS BIGINT) AS total_desk_sales,
        COUNT(DISTINCT s.account_uuid) AS accounts
-FROM acct_sales_global s LEFT JOIN accounts a ON a.account_uuid = s.account_uuid
+FROM account_sales_global s LEFT JOIN accounts a ON a.account_uuid = s.account_uuid
 GROUP BY 1, 2
-""")
+""", account_sales_global=report_sql.ACCOUNT_SALES_GLOBAL_SQL)
 
-JV_SALES_SHARE_SQL = with_report_ctes("""
-, f AS (
+JV_SALES_SHARE_SQL = """
+WITH f AS (
   SELECT month, account_uuid, account_name, region, is_joint_venture,
          CASE WHEN SUM(CASE WHEN transfer_type IS NOT NULL THEN desks_changed ELSE 0 END) > 0
               THEN SUM(CASE WHEN transfer_type IS NOT NULL THEN desks_changed ELSE 0 END) ELSE 0 END
          + SUM(CASE WHEN action_type = 'Move In' THEN desks_changed ELSE 0 END) AS total
-  FROM tx WHERE region IS NOT NULL AND is_joint_venture IS NOT NULL
+  FROM (SELECT *, CAST(date_trunc('month', date_reserved_local) AS DATE) AS month
+        FROM desk_transactions JOIN locations USING (location_uuid))
+  WHERE region IS NOT NULL AND is_joint_venture IS NOT NULL
   GROUP BY 1, 2, 3, 4, 5
 )
 SELECT month, region,
@@ -210,4 +213,4 @@ SELECT month, region,
        CAST(SUM(CASE WHEN NOT is_joint_venture THEN total ELSE 0 END) AS BIGINT) AS other_desk_sales,
        SUM(CASE WHEN is_joint_venture THEN total ELSE 0 END) / NULLIF(CAST(SUM(total) AS DOUBLE), 0) AS jv_share
 FROM f GROUP BY 1, 2
-""")
+"""

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the data-quality and reconciliation queries."""
 
-from deskflow.plans.report_sql import with_report_ctes
+from deskflow.plans import report_sql
+from deskflow.plans.report_sql import over
 
 _NORM = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 
@@ -30,24 +31,24 @@ FROM desk_transactions t
 WHERE NOT EXISTS (SELECT 1 FROM locations l WHERE l.location_uuid = t.location_uuid)
 """
 
-CAPACITY_RECONCILIATION_SQL = with_report_ctes("""
+CAPACITY_RECONCILIATION_SQL = over("""
 SELECT c.month, c.region, c.desk_cap_bom AS snapshot_capacity, l.desk_cap_bom AS live_capacity,
        l.desk_cap_bom - c.desk_cap_bom AS difference
-FROM cap c JOIN live_util l ON l.month = c.month AND l.region = c.region
-""")
+FROM snapshot_capacity c JOIN live_utilization l ON l.month = c.month AND l.region = c.region
+""", live_utilization=report_sql.LIVE_UTILIZATION_SQL, snapshot_capacity=report_sql.SNAPSHOT_CAPACITY_SQL)
 
-GOAL_COVERAGE_SQL = with_report_ctes("""
-, s AS (SELECT DISTINCT region, month FROM acct_sales_region WHERE region IS NOT NULL),
+GOAL_COVERAGE_SQL = over("""
+, s AS (SELECT DISTINCT region, month FROM account_sales_by_region WHERE region IS NOT NULL),
 g AS (SELECT DISTINCT user_selection AS region, month FROM sales_goals WHERE select_grouping = 'Region')
 SELECT region, month, 'sales_only' AS side FROM s
 WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.region = s.region AND g.month = s.month)
 UNION ALL
 SELECT region, month, 'goal_only' FROM g
 WHERE NOT EXISTS (SELECT 1 FROM s WHERE g.region = s.region AND g.month = s.month)
-""")
+""", account_sales_by_region=report_sql.ACCOUNT_SALES_BY_REGION_SQL)
 
-TARGET_COVERAGE_SQL = with_report_ctes("""
-, p AS (SELECT DISTINCT region, month FROM spine)
+TARGET_COVERAGE_SQL = over("""
+, p AS (SELECT DISTINCT region, month FROM prefer_snapshot)
 SELECT region, month, 'missing_target' AS issue FROM p
 WHERE NOT EXISTS (SELECT 1 FROM occupancy_targets t WHERE t.month_start_date = p.month AND t.region_name = p.region)
 UNION ALL
@@ -57,7 +58,7 @@ WHERE EXISTS (SELECT 1 FROM occupancy_targets t WHERE t.month_start_date = p.mon
 UNION ALL
 SELECT DISTINCT region_name, NULL::DATE, 'unknown_region' FROM occupancy_targets t
 WHERE NOT EXISTS (SELECT 1 FROM locations l WHERE l.region = t.region_name)
-""")
+""", prefer_snapshot=report_sql.PREFER_SNAPSHOT_SQL)
 
 DOMAIN_COLLISIONS_SQL = f"""
 SELECT domain, COUNT(DISTINCT uuid) AS accounts, COUNT(*) AS requests
