@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -192,6 +193,12 @@ class Encoder:
         return ids, source[ends]
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that known words stay known."""
+    return Encoder(model)
+
+
 def read_model(path: str | None = None) -> bytes:
     """A model file's content; by default that of ``piece_bpe_32k.model`` in $TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -212,7 +219,7 @@ def encode_texts(documents: DataFrame, model: bytes, text_col: str = "text", beg
     schema = StructType([*kept, *OUTPUT])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = _encoder(model)
         library = encoder.library
         first, last = [library.bos_id()] * begin, [library.eos_id()] * end
         for batch in pieces(batches, text_col, 2 << 20):

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,14 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, w)) if w else np.array(self._encode(t), "<u4").tobytes() for w, t in zip(split, texts)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that known words stay known. Spark
+    runs a task on each core, so the library is kept from starting threads of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(tokenizer)
+
+
 def _packed(values: np.ndarray, kind: str) -> bytes:
     return values.astype(kind).tobytes()
 
@@ -168,7 +177,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, part, offset = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encode, part, offset = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for shard, batch in enumerate(pieces(batches, text_col, shard_bytes)):
             texts = [t + end for some in pieces(iter([batch]), text_col, 1 << 19) for t in encode([t or "" for t in some.column(text_col).to_pylist()])]
