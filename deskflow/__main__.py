@@ -1,7 +1,7 @@
 """Command line: run the daily jobs or any query against a folder of tables.
 
-    python -m deskflow growth-report --tables DIR --out PATH [--as-of 2019-07-01T02:00:00]
-    python -m deskflow refresh-report --tables DIR --out PATH --since 2019-05-01T00:00:00
+    python -m deskflow growth-report --tables DIR --out PATH [--as-of 2019-07-01T02:00:00] [--by-month]
+    python -m deskflow refresh-report --tables DIR --out PATH --since 2019-05-01T00:00:00  (a table written --by-month)
     python -m deskflow override-sync --sheet CSV_DIR --overrides PATH --profiles PATH --out DIR [--run-at ...]
     python -m deskflow query NAME --tables DIR --out PATH
 
@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from deskflow.config import ReportConfig, SyncConfig
 from deskflow.plans import analytics, enrichment, feed, profiles, quality, report, sync
+from deskflow.sources.tables import table_path
 
 QUERY_MODULES = (report, enrichment, quality, feed, analytics, profiles)
 
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     g.add_argument("--tables", required=True)
     g.add_argument("--out", required=True)
     g.add_argument("--as-of", type=datetime.fromisoformat, default=None)
+    g.add_argument("--by-month", action="store_true", help="store one partition per month, which refresh-report needs")
     r = sub.add_parser("refresh-report")
     r.add_argument("--tables", required=True)
     r.add_argument("--out", required=True)
@@ -59,7 +61,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"deskflow-{args.cmd}").getOrCreate()
     if args.cmd in ("growth-report", "refresh-report"):
         cfg = ReportConfig(as_of=args.as_of) if args.as_of else ReportConfig()
-        if args.cmd == "growth-report":
+        if args.cmd == "growth-report" and args.by_month:
+            inputs = [table_path(args.tables, n) for n in report.REPORT_INPUTS]
+            report.write_report_by_month(report.build_growth_report(spark, args.tables, cfg), args.out, inputs)
+        elif args.cmd == "growth-report":
             report.write_growth_report(spark, args.tables, args.out, cfg)
         else:
             months = report.refresh_report_months(spark, args.tables, args.out, args.since, cfg)

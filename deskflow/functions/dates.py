@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
@@ -50,3 +51,17 @@ def trailing_window(as_of: datetime, months: int, tz: str) -> tuple[date, date]:
     as-of month in local time, current month included."""
     lo = add_months(local_month_start(as_of, tz), -(months - 1))
     return lo, add_months(lo, months)
+
+
+def in_months(col: str, months: Iterable[date], kind: str = "date", ahead: int = 0) -> Column:
+    """Whether a stored date or ``timestamp_ntz`` (``kind``) lies in one of the given months or in
+    the ``ahead`` months after each. Plain ranges on the stored column, so they reach the scan."""
+    spans: list[tuple[date, date]] = []
+    for month in sorted({add_months(m, n) for m in months for n in range(ahead + 1)}):
+        start = spans.pop()[0] if spans and spans[-1][1] == month else month
+        spans.append((start, add_months(month, 1)))
+    found = F.lit(False)
+    for start, end in spans:
+        lo, hi = (F.lit(d.isoformat()).cast(kind) for d in (start, end))
+        found = found | ((F.col(col) >= lo) & (F.col(col) < hi))
+    return found

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskflow.config import ReportConfig
-from deskflow.functions.dates import month_start, trailing_window
+from deskflow.functions.dates import in_months, month_start, trailing_window
 from deskflow.operators import occupancy, retention, sales, scorecard
 from deskflow.sources.schemas import struct
 from deskflow.sources.sinks import check_not_input, checkpoint, default_output, replace_table
-from deskflow.sources.tables import Tables, as_tables
+from deskflow.sources.tables import OverlaidTables, Tables, as_tables
 
 # Tables the growth report reads.
 REPORT_INPUTS = (
@@ -171,14 +171,28 @@ def total_scorecard(spark: SparkSession, tables_dir: str, config: ReportConfig |
                                      global_sales(spark, tables_dir, c), c.total_label)
 
 
+def _tables_for_months(t: Tables, months: list) -> Tables:
+    """The growing tables reduced to what the given report months need: their own rows and, for
+    retention, the desks of the month after each. Snapshots stay whole, since the months that they
+    cover decide which live months count."""
+    return OverlaidTables(
+        t,
+        occ_cap=t.occ_cap.where(in_months("month", months, ahead=1)),
+        churn_events=t.churn_events.where(in_months("month", months)),
+        desk_transactions=t.desk_transactions.where(in_months("date_reserved_local", months, "timestamp_ntz")),
+    )
+
+
 def build_growth_report(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None,
                         months: list | None = None) -> DataFrame:
     """The report: regional rows, company-wide rows and padding rows, optionally only for
-    the given report months (the filter is placed before anything is materialized, so
-    Catalyst can push it towards the scans wherever that is exact)."""
-    c = _cfg(config)
-    regional = regional_scorecard(spark, tables_dir, c)
-    sales_rows = global_sales(spark, tables_dir, c)
+    the given report months. Then the live occupancy, churn and transaction tables are read for
+    those months and the ones after them only."""
+    c, t = _cfg(config), as_tables(spark, tables_dir)
+    if months is not None:
+        t = _tables_for_months(t, months)
+    regional = regional_scorecard(spark, t, c)
+    sales_rows = global_sales(spark, t, c)
     pads = scorecard.pad_periods(spark, c.pad_region, c.pad_months, c.as_of)
     if months is not None:
         regional = regional.where(F.col("report_month").isin(months))
@@ -239,8 +253,7 @@ def refresh_report_months(spark: SparkSession, tables_dir: str, path: str, since
     """Rewrite only the report months whose sales can have changed since ``since``; other
     months keep their rows. Returns the months rewritten.
 
-    Only the touched months are built; Catalyst pushes that month filter below the joins
-    and aggregations wherever it is exact, so a refresh computes less than a rebuild.
+    Only the touched months are built, from the rows of these months and the ones after them.
 
     The refresh is exact for the ``as_of`` the table was built with. A new as_of moves
     every row's ``series_month`` and the company-wide sales window, so a new reporting day

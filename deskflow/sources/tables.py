@@ -66,14 +66,13 @@ class OverlaidTables(Tables):
 
     def __init__(self, base: Tables, **frames: DataFrame):
         super().__init__(base.spark, base.tables_dir)
+        self._base = base
         self._frames = frames
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        if name in self._frames:
-            return self._frames[name]
-        return read_table(self.spark, self.tables_dir, name)
+        return self._frames[name] if name in self._frames else getattr(self._base, name)
 
 
 def as_tables(spark: SparkSession, tables: "str | Tables") -> Tables:
