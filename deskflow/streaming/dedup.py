@@ -1,74 +1,67 @@
 """Streaming upsert of the transaction feed into a table keyed by transaction id.
 
-The table is partitioned into hash buckets of the id. Each batch first reduces itself to
-the latest version per id, merges that with the stored rows of the buckets it touches into
-a staging copy, then replaces exactly those buckets from the staging copy. Merging is
-idempotent (the latest version wins), so replaying a batch after a failure at any point
-leaves the same table.
+Each batch only appends: it writes its latest version of every id as a partition of its own, so a
+batch costs what it holds, however large the table is. Reading the table picks the latest version
+of each id over all batches. ``compact`` writes that state down from time to time, and later reads
+start from it. A replayed batch replaces its own partition, so a failure at any point leaves the
+same table.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskflow.operators.feed import latest_versions
+from deskflow.sources.sinks import latest_run, run_written, write_run
 
 
 class KeyedTransactions:
     """The keyed table and its stream state under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, key: str = "transaction_id",
-                 order: str = "recorded_at"):
+    def __init__(self, spark: SparkSession, root: str, key: str = "transaction_id", order: str = "recorded_at"):
         self.spark = spark
-        self.buckets = buckets
         self.key = key
         self.order = order
-        self.table_path = os.path.join(root, "table")
-        self.staging_path = os.path.join(root, "_staging")
+        self.batches_path = os.path.join(root, "batches")
+        self.compacted_path = os.path.join(root, "compacted")
         self.checkpoint = os.path.join(root, "_checkpoint")
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _stored(self) -> DataFrame | None:
-        """The stored rows with the columns of all batches so far, or None before the first one.
-        Any other failure to read them stops the stream, so they are never replaced unread."""
-        try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.table_path)
-        except AnalysisException as e:
-            # An empty first batch leaves a folder without data files.
-            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return None
-
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_versions(batch, self.key, self.order).withColumn("bucket", self._bucket()).persist()
-        try:
-            stored = self._stored()
-            if stored is not None:
-                # At most ``buckets`` values: a literal filter prunes the table to them.
-                touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-                merged = latest_versions(
-                    stored.where(F.col("bucket").isin(touched)).drop("bucket").unionByName(incoming.drop("bucket"), allowMissingColumns=True),
-                    self.key, self.order,
-                ).withColumn("bucket", self._bucket())
-            else:
-                merged = incoming
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.staging_path)
-            # Read back with the declared schema: an empty batch leaves no data files.
-            (self.spark.read.schema(merged.schema).parquet(self.staging_path).repartition("bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.table_path))
-        finally:
-            incoming.unpersist()
+        write_run(latest_versions(batch, self.key, self.order), self.batches_path, f"batch{batch_id:012d}")
 
     def start(self, transactions: DataFrame, **trigger) -> StreamingQuery:
         return (transactions.writeStream.foreachBatch(self._apply)
                 .option("checkpointLocation", self.checkpoint).trigger(**trigger).start())
 
+    def _last_written(self, path: str) -> str | None:
+        """The last partition at ``path`` that was written to the end."""
+        run = latest_run(self.spark, path, before="~")
+        while run and not run_written(self.spark, path, run):
+            run = latest_run(self.spark, path, before=run)
+        return run
+
+    def _latest(self) -> DataFrame:
+        """Latest versions of all ids, with the columns of all batches so far."""
+        def read(path: str) -> DataFrame:
+            return self.spark.read.option("mergeSchema", "true").parquet(path)
+
+        rows, compacted = read(self.batches_path), self._last_written(self.compacted_path)
+        if compacted:
+            stored = read(self.compacted_path).where(F.col("run_id") == compacted)
+            rows = rows.where(F.col("run_id") > compacted).unionByName(stored, allowMissingColumns=True)
+        return latest_versions(rows.drop("run_id"), self.key, self.order)
+
+    def compact(self) -> None:
+        """Write down the table as of the last batch. Run it while the stream is stopped. Files of
+        earlier batches and compactions are no longer read; remove them by the store's own rules."""
+        last = self._last_written(self.batches_path)
+        if last and last != self._last_written(self.compacted_path):
+            write_run(self._latest(), self.compacted_path, last)
+
     def table(self, columns: list[str]) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.table_path).select(*columns)
+        """One row per id: its latest version."""
+        return self._latest().select(*columns)

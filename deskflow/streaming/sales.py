@@ -61,12 +61,12 @@ class RegionalSalesStream:
         self.checkpoint = os.path.join(root, "_checkpoint")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Each partitioned write below is clustered by its partition column first, so a batch
-        # adds one file per month rather than one per task and month.
+        # Each partitioned write below is clustered by month first, so a batch adds a few files
+        # per month rather than one per task and month. Accounts split a month over several tasks.
         partials = batch_partials(batch, self.locations, self.include_jv).withColumn(
             "batch_id", F.lit(batch_id)).persist()
         try:
-            (partials.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (partials.repartition("month", F.pmod(F.xxhash64("account_uuid"), F.lit(8))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month", "batch_id").parquet(self.ledger_path))
             # The touched months are a calendar-bounded list; filtering on them as literals
             # prunes the ledger to those month partitions.

@@ -79,9 +79,10 @@ def test_keyed_table_keeps_latest_version(spark):
         [(1, day, "A", "n", "e", "Move In", None, 6, datetime(2019, 1, 20)),
          (3, day, "C", "n", "e", "Move In", None, 2, datetime(2019, 2, 1))],
     ]
-    job = KeyedTransactions(spark, os.path.join(root, "state"), buckets=4)
+    job = KeyedTransactions(spark, os.path.join(root, "state"))
     for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, TX).write.parquet(os.path.join(landing, f"arrival-{i}"))
+        # One file per arrival, so that the batch replayed below is arrival 1.
+        spark.createDataFrame(rows, TX).coalesce(1).write.parquet(os.path.join(landing, f"arrival-{i}"))
         q = job.start(_stream(spark, landing), availableNow=True)
         q.processAllAvailable()
         q.stop()
@@ -92,13 +93,26 @@ def test_keyed_table_keeps_latest_version(spark):
 
 
 def test_keyed_table_takes_new_columns_and_keeps_stored_rows(spark):
-    job = KeyedTransactions(spark, tempfile.mkdtemp(prefix="stream-"), buckets=2)
+    job = KeyedTransactions(spark, tempfile.mkdtemp(prefix="stream-"))
     job._apply(spark.createDataFrame([(i, 1, "a") for i in range(20)], "transaction_id long, recorded_at long, x string"), 0)
     job._apply(spark.createDataFrame([(i, 2, "b", "new") for i in range(3)], "transaction_id long, recorded_at long, x string, y string"), 1)
     rows = job.table(["transaction_id", "x", "y"]).collect()
     assert sorted(tuple(r) for r in rows) == [(i, "b", "new") if i < 3 else (i, "a", None) for i in range(20)]
 
 
+def test_compacted_keyed_table_goes_on_with_later_batches(spark):
+    job, schema = KeyedTransactions(spark, tempfile.mkdtemp(prefix="stream-")), "transaction_id long, recorded_at long, x string"
+    job.compact()  # nothing to write down yet
+    for batch, rows in enumerate([[(1, 1, "a"), (2, 5, "a")], [(1, 2, "b")], [], [(2, 4, "late"), (3, 1, "c")]]):
+        job._apply(spark.createDataFrame(rows, schema), batch)
+        before = sorted(job.table(["transaction_id", "x"]).collect())
+        job.compact()
+        job.compact()
+        assert sorted(job.table(["transaction_id", "x"]).collect()) == before
+    job._apply(spark.createDataFrame([(1, 2, "b")], schema), 1)  # replayed after it was compacted
+    assert sorted(map(tuple, job.table(["transaction_id", "x"]).collect())) == [(1, "b"), (2, "a"), (3, "c")]
+
+
 def _doc(i):
     return json.dumps({"id": f"org-{i}", "name": f"Co {i}", "metrics": {"employees": i}})
 
