@@ -1,7 +1,8 @@
 """Removal of runs of lines that occurred before, by winnowing over line hashes.
 
-A run counts if it has ``RUN_LINES`` lines, or is a single line of ``LINE_WORDS`` words. Every window
-of ``RUN_LINES`` neighbouring lines selects the least of its line hashes as its fingerprint, so equal
+A run counts if it has ``RUN_LINES`` lines or ``LINE_WORDS`` words, so a repeated sentence goes
+wherever it stands. Shorter lines by themselves stay: headings, answers and closing brackets recur
+without being copies. Each window selects the least of its line hashes as its fingerprint, so equal
 windows select the same one and no repeated run is missed. Only windows whose fingerprint occurs
 more than once are compared in full; each match is extended by the windows next to it that match as
 well, and all but the first occurrence go. Everything is built from DataFrame functions.
@@ -16,19 +17,28 @@ from deskflow.llm.rows import ROW_KEY, read, with_row_key
 from deskflow.sources.sinks import checkpoint
 
 RUN_LINES = 3
-LINE_WORDS = 50
+LINE_WORDS = 5
 
 
 def _fingerprints(lines: str, run_lines: int, line_words: int):
     """Array of the windows of a text: fingerprint, hash of the content, first line and number of
-    lines. Blank lines take no part; a window reaches over them."""
+    lines. Blank lines take no part; a window reaches over them.
+
+    Windows have ``run_lines`` lines, or fewer that hold ``line_words`` words and would not without
+    their first or without their last line. Such windows cover every longer run."""
     written = F.expr(f"""filter(transform({lines}, (line, i) -> struct(i AS at, xxhash64(rtrim(line)) AS hash,
-        length(line) >= {2 * line_words - 1} AND size(split(trim(line), '\\\\s+')) >= {line_words} AS long, trim(line) = '' AS blank)), x -> NOT x.blank)""")
-    runs = F.expr(f"""transform(sequence(1, size(_written) - {run_lines - 1}), i -> struct(
-        array_min(slice(_written.hash, i, {run_lines})) AS fingerprint, xxhash64(slice(_written.hash, i, {run_lines})) AS content,
-        _written[i - 1].at AS first, _written[i + {run_lines - 2}].at - _written[i - 1].at + 1 AS n))""")
-    alone = F.expr("transform(filter(_written, x -> x.long), x -> struct(x.hash AS fingerprint, xxhash64(x.hash, 1) AS content, x.at AS first, 1 AS n))")
-    return written, F.when(F.size("_written") >= run_lines, F.concat(runs, alone)).otherwise(alone)
+        size(split(trim(BOTH ' \\t\\r' FROM line), '\\\\s+', {line_words})) AS words, trim(line) = '' AS blank)), x -> NOT x.blank)""")
+
+    def windows(n: int) -> str:
+        def words(start: int, end: int) -> str:
+            return " + ".join(["0", *[f"_written[i + {k}].words" for k in range(start, end)]])
+
+        enough = "" if n == run_lines else f"AND {words(0, n)} >= {line_words} AND ({words(1, n)} < {line_words} OR {words(0, n - 1)} < {line_words})"
+        hashes = f"array({', '.join(f'_written[i + {k}].hash' for k in range(n))})"
+        return f"""transform(filter(sequence(0, size(_written)), i -> i + {n} <= size(_written) {enough}), i -> struct(array_min({hashes}) AS fingerprint,
+            xxhash64({hashes}) AS content, _written[i].at AS first, _written[i + {n - 1}].at - _written[i].at + 1 AS n))"""
+
+    return written, F.expr(f"concat({', '.join(windows(n) for n in range(1, run_lines + 1))})")
 
 
 def remove_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -99,8 +99,8 @@ def without_repeated_lines(rows: list[tuple], run: int, long: int) -> list[tuple
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         lines = text.split("\n") if text is not None else []
         full = [(n, x.rstrip(" ")) for n, x in enumerate(lines) if x.strip(" ")]
-        runs = [(tuple(x for _, x in full[n:n + run]), full[n][0], full[n + run - 1][0]) for n in range(len(full) - run + 1)]
-        runs += [((x,), n, n) for n, x in full if len(x.split()) >= long]
+        runs = [(tuple(x for _, x in full[n:n + k]), full[n][0], full[n + k - 1][0]) for k in range(1, run + 1) for n in range(len(full) - k + 1)]
+        runs = [r for r in runs if len(r[0]) == run or len(" ".join(r[0]).split()) >= long]
         gone = set()
         for content, first, last in sorted(runs, key=lambda r: r[1]):
             if content in seen:
@@ -110,16 +110,25 @@ def without_repeated_lines(rows: list[tuple], run: int, long: int) -> list[tuple
     return out
 
 
-def test_repeated_lines_keep_the_first_run(spark):
+@pytest.mark.parametrize("long", [50, 5])
+def test_repeated_lines_keep_the_first_run(spark, long):
     rng = random.Random(4)
     pool = [words(rng, 3) for _ in range(9)] + ["", words(rng, 60), " "]
     rows = odd_rows(rng) + [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(14)))) for i in range(60)]
-    got = remove_repeated_lines(documents(spark, rows, "n_lines"), run_lines=3, line_words=50)
-    want = without_repeated_lines(rows, 3, 50)
+    got = remove_repeated_lines(documents(spark, rows, "n_lines"), run_lines=3, line_words=long)
+    want = without_repeated_lines(rows, 3, long)
     assert Counter((r.doc_id, r.text, r.n_lines, r.n_removed) for r in got.collect()) == Counter(want)
     assert sum(w[3] for w in want) > 20
 
 
+def test_repeated_passages_of_two_lines_and_sentences_go(spark):
+    rng = random.Random(8)
+    passage, sentence = f"{words(rng, 48)}\n{words(rng, 4)}", words(rng, 9)
+    rows = [(i, f"{words(rng, 7)}\n{passage}\n{words(rng, 7)}\n{sentence}\n{words(rng, 7)}\nka\n{words(rng, 7)}") for i in range(3)]
+    assert [r.n_removed for r in remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()] == [0, 3, 3]
+    assert [r.n_removed for r in remove_repeated_lines(documents(spark, rows), line_words=50).orderBy("doc_id").collect()] == [0, 2, 2]
+
+
 def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
     seen, out = set(), []
     for i, text in sorted(rows):
