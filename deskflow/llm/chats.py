@@ -5,9 +5,9 @@ ending with the assistant. Each turn of the input is kept, merged into the turn
 another role, or preceded by an empty turn. Dynamic programming over the automaton of legal
 sequences finds the cheapest choice for the whole conversation.
 
-Conversations may be of any length. Sorted turns are cut into blocks. What a block costs for each
-state before and after it is a small matrix; combining these finds the best state at each cut, and
-then every block is repaired by itself.
+Conversations may be of any length. Those longer than a block are cut into blocks of equal numbers of
+turns. What a block costs for each state before and after it is a small matrix; combining these finds
+the best state at each cut, and then every block is repaired by itself.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -145,8 +145,9 @@ def format_chats(conversations: DataFrame, id_col: str = "conv_id", turn_col: st
     """Repair and render every conversation.
 
     Returns ``id_col``, ``part``, ``cost`` of the repair, ``continues`` (the part's first turn goes on
-    from the part before), ``messages`` (role and text) and ``rendered``. Most conversations have one
-    part; one that crosses a block has several, whose ``rendered`` texts follow each other.
+    from the part before), ``messages`` (role and text) and ``rendered``. A conversation of up to
+    ``block_turns`` turns is one row, part 0. A longer one has a row for every ``block_turns`` turns,
+    whose ``rendered`` texts follow each other.
 
     Turns are ordered by number; a null number comes first, and equal numbers are ordered by role
     and text. Rows repeated in all four columns are one turn delivered twice and count once. Roles
@@ -158,18 +159,23 @@ def format_chats(conversations: DataFrame, id_col: str = "conv_id", turn_col: st
     turns = conversations.select(F.col(id_col).alias("conv"), F.col(turn_col).alias("turn"), F.lower(F.trim(role_col)).alias("role"), F.coalesce(text_col, F.lit("")).alias("text")).distinct()
     order = ["conv", "turn", "role", "text"]
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    place = F.monotonically_increasing_id()
-    placed = turns.repartitionByRange(width, *order).sortWithinPartitions(*order).withColumn("place", place)
-    placed = checkpoint(placed.withColumn("part", F.floor(F.col("place") / block_turns)))
-
-    # Conversations that lie in several blocks, their blocks' costs, and the states at the cuts.
-    extent = placed.groupBy("conv").agg(F.min("part").alias("from_part"), F.max("part").alias("to_part"))
-    long_ones = extent.where("from_part < to_part").select(F.col("conv").alias("conv_"))
+    placed = checkpoint(turns.repartitionByRange(width, *order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()))
+
+    # A turn's number in a long conversation is its place in its partition and the turns in those before.
+    stripe = F.shiftright("place", 33)  # the partition's number
+    starts = placed.groupBy("conv", stripe.alias("stripe_")).agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("conv")
+    before = F.sum("n").over(whole.orderBy("stripe_")) - F.col("n")
+    starts = starts.select(F.col("conv").alias("conv_"), "stripe_", (F.col("start") - before).alias("zero"), F.sum("n").over(whole).alias("n_turns"))
+    starts = starts.where(F.col("n_turns") > block_turns).drop("n_turns")
+    placed = placed.join(starts, placed["conv"].eqNullSafe(starts["conv_"]) & (stripe == starts["stripe_"]), "left")
+    placed = placed.select("conv", "role", "text", "place", F.col("zero").isNotNull().alias("long"), F.coalesce(F.floor((F.col("place") - F.col("zero")) / block_turns), F.lit(0)).alias("part"))
+
+    # The costs of long conversations' blocks, and the states at the cuts.
     costs = F.arrow_udf(lambda lists: pa.array([block_costs([ROLES.index(r) if r in ROLES else None for r in x.as_py()]) for x in lists], pa.list_(pa.int64())), "array<bigint>")
     cuts = F.arrow_udf(lambda lists: pa.array([states_at_cuts(x.as_py()) for x in lists], pa.list_(pa.int32())), "array<int>")
     roles = F.transform(F.array_sort(F.collect_list(F.struct("place", F.coalesce("role", F.lit("")).alias("role")))), lambda x: x["role"])
-    pieces = placed.join(long_ones, placed["conv"].eqNullSafe(long_ones["conv_"]), "left_semi")
-    pieces = pieces.groupBy("conv", "part").agg(roles.alias("roles")).select("conv", "part", costs("roles").alias("costs"))
+    pieces = placed.where("long").groupBy("conv", "part").agg(roles.alias("roles")).select("conv", "part", costs("roles").alias("costs"))
     joined = pieces.groupBy("conv").agg(F.array_sort(F.collect_list(F.struct("part", "costs"))).alias("blocks"))
     joined = joined.withColumn("cuts", cuts(F.col("blocks.costs")))
     states = joined.select(F.col("conv").alias("conv_"), F.posexplode("blocks.part").alias("i", "part_"), "cuts", F.size("blocks").alias("n"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -56,15 +57,18 @@ def least_cost(roles: tuple, state: str = "") -> int:
     return min(costs)
 
 
-@pytest.mark.parametrize("block_turns", [4096, 3])
+@pytest.mark.parametrize("block_turns", [4096, 15, 3])
 def test_chats_become_legal_at_least_cost(spark, block_turns):
     # Made-up turns with roles in any order.
     rng = random.Random(3)
     rows = [(c, t, rng.choice(["user", "assistant", "system", " User", "tool", None]), f"[{c}.{t}]") for c in range(50) for t in range(rng.randrange(1, 16))]
     rows += [(None, 1, "user", "[n]"), (90, None, None, None), (90, None, None, None)]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = format_chats(table, block_turns=block_turns).collect()
+    sizes = Counter(r[0] for r in set(rows))
+    assert sorted((str(r.conv_id), r.part) for r in found) == sorted((str(c), part) for c, n in sizes.items() for part in range(-(-n // block_turns)))
     chats: dict = {}
-    for r in sorted(format_chats(table, block_turns=block_turns).collect(), key=lambda r: r.part):
+    for r in sorted(found, key=lambda r: r.part):
         text, cost = chats.get(r.conv_id, ("", 0))
         chats[r.conv_id] = text + r.rendered, cost + r.cost
     assert set(chats) == {r[0] for r in rows}
