@@ -1,6 +1,8 @@
 """License notices in texts, found by comparing word pairs with templates.
 
-A text's lines, its paragraphs and the whole text are candidates. A candidate is compared with the
+A text's lines, its paragraphs and the whole text are candidates, and so are windows of a template's
+length, placed where its rarer word pairs occur, so a notice is found within a longer line or text.
+Any window alike enough holds one of these pairs at least. A candidate is compared with the
 templates of similar size by the Dice coefficient of their sets of neighbouring word pairs. Sizes
 prune: sets of a and b pairs reach a coefficient of d only if the smaller one holds at least
 d / (2 - d) times the pairs of the larger. Everything is built from DataFrame functions, without a
@@ -10,6 +12,7 @@ shuffle.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,21 +54,45 @@ _NOTICES = {
 }
 
 
+# Words that tell relatives apart. A candidate must hold those of the template, and within a family no others.
+_VERSIONS = ("2", "3", "4")
+_FAMILIES = {"GPL": ("lesser", "affero"), "CC-BY": ("nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives"), "BSD": ("endorse",)}
+
+
 def templates() -> list[tuple[str, str]]:
     """Pairs of license identifier and wording: short statements and standard notices."""
     return [(i, phrase.format(name)) for i, names in _NAMES.items() for name in names for phrase in _PHRASES] + list(_NOTICES.items())
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def _word_pairs(text: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = _words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def _anchors(wordings: list[str], dice: float) -> dict[str, set[tuple[int, int]]]:
+    """Rarer word pairs of the wordings, each with its places: words before it, words in the wording.
+
+    A set that reaches ``dice`` lacks at most (2 - 2 dice) / (2 - dice) of a wording's pairs, so one
+    pair more than that is enough. Pairs of few wordings and of long words count as rare."""
+    times = Counter(pair for w in wordings for pair in _word_pairs(w))
+    found: dict[str, set[tuple[int, int]]] = {}
+    for words, pairs in [(_words(w), _word_pairs(w)) for w in wordings]:
+        rare = set(sorted(pairs, key=lambda p: (times[p], -len(p), p))[:int(len(pairs) * (2 - 2 * dice) / (2 - dice) + 1e-9) + 1])
+        for i, pair in enumerate(map(" ".join, zip(words, words[1:]))):
+            if pair in rare:
+                found.setdefault(pair, set()).add((i, len(words)))
+    return found
+
+
 def scan_licenses(documents: DataFrame, text_col: str = "text", wordings: list[tuple[str, str]] | None = None, dice: float = DICE) -> DataFrame:
     """Find the licenses that texts state or contain.
 
     Replaces the text by ``licenses``: for each license found its identifier, the highest ``dice``
-    and the ``excerpt`` it was found in, ordered by identifier, and ``license``, the best match (of
+    and the ``excerpt`` it was found in (within a longer line, its words in lower case), ordered by identifier, and ``license``, the best match (of
     equal ones the first by identifier) or null. Each candidate counts for the template it is most
     like. A null or empty text has no licenses. ``wordings`` (by default ``templates()``) become
     part of the plan, so they should be hundreds at most. Rows are independent of each other; other
@@ -74,27 +101,52 @@ def scan_licenses(documents: DataFrame, text_col: str = "text", wordings: list[t
     known = [(i, p) for i, w in (templates() if wordings is None else wordings) if (p := _word_pairs(w))]
     sizes = [len(p) for _, p in known] or [1]
     least, most = dice / (2 - dice) * min(sizes), (2 - dice) / dice * max(sizes)
-    table = F.array(*[F.struct(F.lit(i).alias("id"), F.array(*map(F.lit, p)).alias("pairs")) for i, p in known])
+    marks = [*_VERSIONS, *(w for words in _FAMILIES.values() for w in words)]
+
+    def listed(items: list[str]):
+        return F.array(*map(F.lit, items)).cast("array<string>")
+
+    def template(license: str, pairs: list[str]):
+        own = {w for pair in pairs for w in pair.split(" ")}
+        others = [w for family, words in _FAMILIES.items() if family in license for w in words if w not in own]
+        return F.struct(F.lit(license).alias("id"), listed(pairs).alias("pairs"), listed([m for m in marks if m in own]).alias("needs"), listed(others).alias("bars"))
+
+    table = F.array(*[template(i, p) for i, p in known])
     if not known:
-        table = F.expr("cast(array() as array<struct<id:string,pairs:array<string>>>)")
+        table = F.expr("cast(array() as array<struct<id:string,pairs:array<string>,needs:array<string>,bars:array<string>>>)")
     # A word has a letter at least, so short and long candidates go before they are cut into words.
     parts = F.expr(f"array_distinct(concat(array(_text), split(_text, '\\n\\\\s*\\n'), split(_text, '\\n')))")
-    words = F.expr(f"""filter(transform(filter(_parts, p -> length(p) > {least:.0f}), p -> struct(p AS excerpt,
+    words = F.expr(f"""filter(transform(filter(_parts, p -> length(p) > {least:.0f}), p -> struct(p AS excerpt, true AS whole,
         split(trim(regexp_replace(lower(p), '[^\\\\p{{L}}\\\\p{{N}}]+', ' ')), ' ') AS words)), x -> size(x.words) BETWEEN {max(2, least):.0f} AND {4 * most:.0f})""")
-    pairs = F.expr("""transform(_words, x -> struct(x.excerpt, array_distinct(
+    anchors = _anchors([w for _, w in (templates() if wordings is None else wordings)], dice)
+    rare = ", ".join(f"'{pair}'" for pair in anchors) or "NULL"
+    places = F.create_map(*[c for pair, at in anchors.items() for c in (F.lit(pair), F.array(*[F.struct(F.lit(i).alias("i"), F.lit(n).alias("n")) for i, n in sorted(at)]))])
+    if not anchors:
+        places = F.expr("cast(map() as map<string,array<struct<i:int,n:int>>>)")
+    every = F.expr("split(trim(regexp_replace(lower(_text), '[^\\\\p{L}\\\\p{N}]+', ' ')), ' ')")
+    hits = F.expr(f"filter(sequence(0, size(_every)), i -> i + 1 < size(_every) AND concat(_every[i], ' ', _every[i + 1]) IN ({rare}))")
+    starts = F.expr("""array_distinct(flatten(transform(_hits, i -> transform(_places[concat(_every[i], ' ', _every[i + 1])],
+        p -> struct(greatest(i - p.i, 0) AS start, p.n AS n)))))""")
+    windows = F.expr("transform(_starts, w -> struct(array_join(slice(_every, w.start + 1, w.n), ' ') AS excerpt, false AS whole, slice(_every, w.start + 1, w.n) AS words))")
+    windows = F.filter(windows, lambda x: F.size(x["words"]) > 1)
+    pairs = F.expr(f"""transform(_words, x -> struct(x.excerpt, x.whole, array_intersect(array({', '.join(map(repr, marks))}), x.words) AS marks, array_distinct(
         transform(sequence(1, size(x.words) - 1), i -> concat(x.words[i - 1], ' ', x.words[i]))) AS pairs))""")
     fits = f"size(x.pairs) >= {dice / (2 - dice)} * size(t.pairs) AND size(t.pairs) >= {dice / (2 - dice)} * size(x.pairs)"
-    scored = F.expr(f"""filter(transform(_pairs, x -> array_max(transform(filter(_known, t -> {fits}), t -> struct(
-        2D * size(array_intersect(t.pairs, x.pairs)) / (size(t.pairs) + size(x.pairs)) AS dice, t.id AS license, x.excerpt)))), m -> m.dice >= {dice})""")
+    score = "2D * size(array_intersect(t.pairs, x.pairs)) / (size(t.pairs) + size(x.pairs))"
+    same = "size(array_except(t.needs, x.marks)) = 0 AND size(array_intersect(t.bars, x.marks)) = 0"
+    scored = F.expr(f"""filter(transform(_pairs, x -> array_max(transform(filter(_known, t -> {fits} AND {score} >= {dice} AND {same}), t -> struct(
+        {score} AS dice, t.id AS license, x.whole, x.excerpt)))), m -> m IS NOT NULL)""")
     best = F.expr("""transform(array_sort(array_distinct(_found.license)), l -> array_max(transform(filter(_found, m -> m.license = l),
-        m -> struct(m.dice AS dice, m.license AS license, m.excerpt AS excerpt))))""")
+        m -> struct(m.dice AS dice, m.license AS license, m.whole AS whole, m.excerpt AS excerpt))))""")
     top = F.expr("""array_sort(licenses, (a, b) -> CASE WHEN a.dice > b.dice THEN -1 WHEN a.dice < b.dice THEN 1
         WHEN a.license < b.license THEN -1 ELSE 1 END)[0].license""")
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (text_col, "licenses", "license")]
-    out = documents.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("_text")).select(*others, parts.alias("_parts"))
-    for column, value in (("_words", words), ("_pairs", pairs)):
-        out = out.select(*others, value.alias(column))
+    out = documents.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("_text")).select(*others, parts.alias("_parts"), every.alias("_every"))
+    out = out.select(*others, "_parts", "_every", hits.alias("_hits")).select(*others, "_parts", "_every", "_hits", places.alias("_places"))
+    out = out.select(*others, "_parts", "_every", starts.alias("_starts"))
+    out = out.select(*others, F.concat(words, windows).alias("_words")).select(*others, pairs.alias("_pairs"))
     out = out.select(*others, "_pairs", table.alias("_known")).select(*others, scored.alias("_found")).select(*others, best.alias("licenses"))
+    out = out.withColumn("licenses", F.transform("licenses", lambda m: m.dropFields("whole")))
     return out.select(*others, "licenses", F.when(F.size("licenses") > 0, top).alias("license"))
 
 

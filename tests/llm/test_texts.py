@@ -165,6 +165,13 @@ def test_licenses_by_wording(spark):
     assert scan_licenses(documents(spark, rows), wordings=[]).where("license IS NOT NULL").count() == 0
 
 
+def test_licenses_within_longer_texts(spark):
+    rng, mit = random.Random(9), dict(templates()[-5:])["MIT"]
+    paragraphs = mit.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    rows = [(1, "Copyright (c) 2020 Jane Doe. Licensed under the MIT License."), (2, f"{words(rng, 90)}\n\n{paragraphs}\n\n{words(rng, 400)}"), (3, words(rng, 300))]
+    assert [r.license for r in scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()] == ["MIT", "MIT", None]
+
+
 def test_license_score_is_the_dice_coefficient(spark):
     row = scan_licenses(documents(spark, [(1, "a b c d e x")]), wordings=[("L", "a b c d e f"), ("M", "a b " * 40)], dice=0.5).first()
     assert row.licenses[0].dice == pytest.approx(2 * 4 / 10)
