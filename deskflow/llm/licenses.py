@@ -54,6 +54,34 @@ _NOTICES = {
 }
 
 
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are
+    met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+    "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED."""
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by
+    the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+_GNU_TEXT = """GNU {}GENERAL PUBLIC LICENSE Version {} Free Software Foundation, Inc. {}Everyone is permitted to copy and distribute verbatim copies of
+    this license document, but changing it is not allowed."""
+# Further notices, and the passages by which whole license texts are known.
+_TEXTS = [
+    ("BSD-2-Clause", _BSD.format("")),
+    ("BSD-3-Clause", _BSD.format("""Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission. """)),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell,
+        or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
+    ("GPL-2.0", _GNU.format("", 2)), ("LGPL-3.0", _GNU.format("Lesser ", 3)), ("AGPL-3.0", _GNU.format("Affero ", 3)),
+    ("GPL-2.0", _GNU_TEXT.format("", "2, June 1991 Copyright (C) 1989, 1991", "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA ")),
+    *[(i, _GNU_TEXT.format(name, f"3, {date} 2007 Copyright (C) 2007", "<https://fsf.org/> "))
+      for i, name, date in (("GPL-3.0", "", "29 June"), ("LGPL-3.0", "LESSER ", "29 June"), ("AGPL-3.0", "AFFERO ", "19 November"))],
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("MPL-2.0", """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that creates, contributes to
+        the creation of, or owns Covered Software."""),
+    *[(f"CC-{k}-4.0", f"""By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative
+        Commons {name} 4.0 International Public License""") for k, name in _CC.items()],
+    *[(f"CC-{k}-3.0", f"Creative Commons Legal Code {name} 3.0 Unported") for k, name in _CC.items()],
+]
 # Words that tell relatives apart. A candidate must hold those of the template, and within a family no others.
 _VERSIONS = ("2", "3", "4")
 _FAMILIES = {"GPL": ("lesser", "affero"), "CC-BY": ("nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives"), "BSD": ("endorse",)}
@@ -61,7 +89,7 @@ _FAMILIES = {"GPL": ("lesser", "affero"), "CC-BY": ("nc", "sa", "nd", "noncommer
 
 def templates() -> list[tuple[str, str]]:
     """Pairs of license identifier and wording: short statements and standard notices."""
-    return [(i, phrase.format(name)) for i, names in _NAMES.items() for name in names for phrase in _PHRASES] + list(_NOTICES.items())
+    return [(i, phrase.format(name)) for i, names in _NAMES.items() for name in names for phrase in _PHRASES] + _TEXTS + list(_NOTICES.items())
 
 
 def _words(text: str) -> list[str]:

@@ -172,6 +172,16 @@ def test_licenses_within_longer_texts(spark):
     assert [r.license for r in scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()] == ["MIT", "MIT", None]
 
 
+def test_related_licenses_get_their_own_names(spark):
+    gnu = """# This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as
+# published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    bsd = [w for i, w in templates() if i.startswith("BSD") and len(w) > 200]
+    want = {"GPL-2.0": gnu.format("", 2), "GPL-3.0": gnu.format("", 3), "LGPL-3.0": gnu.format("Lesser ", 3), "AGPL-3.0": gnu.format("Affero ", 3),
+            "BSD-2-Clause": bsd[0], "BSD-3-Clause": bsd[1]}
+    rows = [(n, f"{words(random.Random(n), 60)}\n{text}\n{words(random.Random(n), 200)}") for n, text in enumerate(want.values())]
+    assert [[x.license for x in r.licenses] for r in scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()] == [[i] for i in want]
+
+
 def test_license_score_is_the_dice_coefficient(spark):
     row = scan_licenses(documents(spark, [(1, "a b c d e x")]), wordings=[("L", "a b c d e f"), ("M", "a b " * 40)], dice=0.5).first()
     assert row.licenses[0].dice == pytest.approx(2 * 4 / 10)
