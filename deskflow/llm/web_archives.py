@@ -168,7 +168,7 @@ def _record_id(key: F.Column) -> F.Column:
 
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-               least_revisit_bytes: int = 100, written_at: datetime | None = None, compression: str = "none") -> None:
+               least_revisit_bytes: int = 100, written_at: datetime | None = None, compression: str = "gzip") -> None:
     """Write one record for each row of ``pages`` to archives in the new folder ``path``.
 
     Of rows with equal payloads of at least ``least_revisit_bytes``, the one with the smallest
