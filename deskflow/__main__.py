@@ -1,6 +1,7 @@
 """Command line: run the daily jobs or any query against a folder of tables.
 
     python -m deskflow growth-report --tables DIR --out PATH [--as-of 2019-07-01T02:00:00] [--by-month]
+    python -m deskflow current --table PATH       (the folder of the version that readers should open)
     python -m deskflow refresh-report --tables DIR --out PATH --since 2019-05-01T00:00:00  (a table written --by-month)
     python -m deskflow override-sync --sheet CSV_DIR --overrides PATH --profiles PATH --out DIR [--run-at ...]
     python -m deskflow query NAME --tables DIR --out PATH
@@ -18,10 +19,11 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from deskflow.config import ReportConfig, SyncConfig
-from deskflow.plans import analytics, enrichment, feed, profiles, quality, report, sync
+from deskflow.plans import analytics, closing, enrichment, feed, matching, profiles, quality, report, sync, trends
 from deskflow.sources.tables import table_path
+from deskflow.sources.versions import VersionedTable
 
-QUERY_MODULES = (report, enrichment, quality, feed, analytics, profiles)
+QUERY_MODULES = (report, enrichment, quality, feed, analytics, profiles, matching, trends, closing)
 
 
 def _query(name: str):
@@ -40,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     g.add_argument("--out", required=True)
     g.add_argument("--as-of", type=datetime.fromisoformat, default=None)
     g.add_argument("--by-month", action="store_true", help="store one partition per month, which refresh-report needs")
+    v = sub.add_parser("current")
+    v.add_argument("--table", required=True, help="a growth report or an org_overrides table of the sync")
     r = sub.add_parser("refresh-report")
     r.add_argument("--tables", required=True)
     r.add_argument("--out", required=True)
@@ -69,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             months = report.refresh_report_months(spark, args.tables, args.out, args.since, cfg)
             print("rewrote months:", ", ".join(m.isoformat() for m in months) or "none")
+    elif args.cmd == "current":
+        print(VersionedTable(spark, args.table).folder())
     elif args.cmd == "override-sync":
         cfg = SyncConfig(run_at=args.run_at) if args.run_at else SyncConfig()
         sync.OverrideSync(spark, args.sheet, args.overrides, args.profiles, args.out, cfg,

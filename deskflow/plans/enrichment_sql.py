@@ -65,3 +65,16 @@ READ_OVERRIDE_SHEET_SQL = """
 SELECT NULLIF(uuid, ''), NULLIF(name, ''), NULLIF(parent_domain, ''), NULLIF(decided_by, '')
 FROM override_sheet
 """
+# An account is mapped by the first run that finds accepted requests of it.
+OVERRIDE_SYNC_DAYS_SQL = "WITH " + _NEW + """,
+asked AS (
+  SELECT DISTINCT ON (request_id) request_id, uuid, parent_domain, decided_by, payload,
+         greatest(0, ceil((epoch(requested_at) + 1 - epoch(TIMESTAMP '2019-06-18 03:00:00')) / 86400)) AS run
+  FROM override_requests
+  JOIN gate ON domain = lower(regexp_replace(parent_domain, '^\\s+|\\s+$', '', 'g')) AND accepted
+  WHERE requested_at < '2019-07-01 03:00:00' AND NOT EXISTS (FROM org_overrides WHERE company_uuid IS NOT DISTINCT FROM uuid)
+)
+SELECT decided_by, organization_uuid, parent_domain, company_uuid FROM org_overrides
+UNION ALL
+SELECT decided_by, payload ->> '$.id', parent_domain, uuid FROM asked QUALIFY run = min(run) OVER (PARTITION BY uuid)
+"""

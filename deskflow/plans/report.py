@@ -12,8 +12,9 @@ from deskflow.config import ReportConfig
 from deskflow.functions.dates import in_months, month_start, trailing_window
 from deskflow.operators import occupancy, retention, sales, scorecard
 from deskflow.sources.schemas import struct
-from deskflow.sources.sinks import check_not_input, checkpoint, default_output, replace_table
+from deskflow.sources.sinks import check_not_input, checkpoint, default_output, run_id_of
 from deskflow.sources.tables import OverlaidTables, Tables, as_tables
+from deskflow.sources.versions import VersionedTable
 
 # Tables the growth report reads.
 REPORT_INPUTS = (
@@ -207,12 +208,23 @@ def build_growth_report(spark: SparkSession, tables_dir: str, config: ReportConf
 
 def write_growth_report(spark: SparkSession, tables_dir: str, out_path: str,
                         config: ReportConfig | None = None) -> None:
-    """Replace the whole report table at ``out_path``, newest month first; refuses to write
-    onto an input."""
+    """Publish the whole report as a new version of the table at ``out_path``, newest month first.
+    Readers see the version before until this one is complete; refuses to write onto an input."""
     t = as_tables(spark, tables_dir)
-    report = build_growth_report(spark, tables_dir, config).orderBy(
-        F.desc_nulls_last("report_month"), F.asc_nulls_last("region"))
-    replace_table(report, out_path, inputs=[t.path(n) for n in REPORT_INPUTS])
+    publish_report(build_growth_report(spark, tables_dir, config), out_path, _cfg(config),
+                   inputs=[t.path(n) for n in REPORT_INPUTS])
+
+
+def publish_report(report: DataFrame, path: str, config: ReportConfig, inputs=()) -> None:
+    """Publish report rows in the order in which they are read."""
+    check_not_input(path, inputs)
+    ordered = report.orderBy(F.desc_nulls_last("report_month"), F.asc_nulls_last("region"))
+    VersionedTable(report.sparkSession, path).publish(ordered, run_id_of(config.as_of))
+
+
+def read_growth_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report that was published last."""
+    return VersionedTable(spark, path).read()
 
 
 def growth_report(spark: SparkSession, tables_dir: str, config: ReportConfig | None = None,
@@ -220,12 +232,11 @@ def growth_report(spark: SparkSession, tables_dir: str, config: ReportConfig | N
     """Daily job: rebuild the growth report table and return it as written.
 
     The table goes to ``out_path``, by default a ``growth_report`` table for these inputs
-    under the session's shared work folder. A rerun with the same as_of replaces it with the
-    same rows.
+    under the session's shared work folder.
     """
     path = out_path or default_output(spark, "growth_report", as_tables(spark, tables_dir).tables_dir)
     write_growth_report(spark, tables_dir, path, config)
-    return spark.read.parquet(path)
+    return read_growth_report(spark, path)
 
 
 def write_report_by_month(report: DataFrame, path: str, inputs=()) -> None:

@@ -12,7 +12,7 @@ Order of work, each step keyed by the run id (the run's wall-clock time):
    this run's version of the override table.
 
 The output folder's own override table may be the input: each day then goes on from the
-version that the run before it wrote.
+version that the run before it wrote, whether that version or the run has rows or not.
 
 A stop after any step is repaired by running the job again with the same ``run_at``; no
 step appends twice, and no step writes onto a path the run reads.
@@ -21,6 +21,7 @@ step appends twice, and no step writes onto a path the run reads.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,8 @@ from deskflow.operators import enrichment
 from deskflow.sources.profiles import read_profiles
 from deskflow.sources.schemas import struct
 from deskflow.sources.sheet import read_sheet
-from deskflow.sources.sinks import latest_run, read_run, run_id_of, run_path, run_written, write_run
+from deskflow.sources.sinks import checkpoint, read_run, run_id_of, run_written, write_run
+from deskflow.sources.versions import VersionedTable
 
 STAGED_SCHEMA = struct([("uuid", "string"), ("name", "string"), ("parent_domain", "string"),
                         ("decided_by", "string"), ("payload", "string"), ("accepted", "boolean")])
@@ -44,16 +46,17 @@ OVERRIDES_SCHEMA = struct([("decided_by", "string"), ("organization_uuid", "stri
 
 
 class OverrideSync:
-    """One run of the sync: inputs, output folder and the run time."""
+    """One run of the sync: inputs, output folder and the run time. The sheet is the path of its CSV
+    export or a frame with the sheet's columns."""
 
-    def __init__(self, spark: SparkSession, sheet_path: str, overrides_path: str,
+    def __init__(self, spark: SparkSession, sheet: str | DataFrame, overrides_path: str,
                  profiles_path: str, out_root: str, config: SyncConfig | None = None,
                  profiles_format: str = "parquet"):
         self.spark = spark
         self.config = config or SyncConfig()
         self.run_at: datetime = self.config.run_at
         self.run_id = run_id_of(self.run_at)
-        self.sheet_path = sheet_path
+        self.sheet = sheet
         self.overrides_path = overrides_path
         self.profiles_path = profiles_path
         self.profiles_format = profiles_format
@@ -61,24 +64,22 @@ class OverrideSync:
         self.staged_path = os.path.join(self.out_root, "staged_requests")
         self.history_path = os.path.join(self.out_root, "profile_history")
         self.rejects_path = os.path.join(self.out_root, "rejects")
-        self.overrides_out = os.path.join(self.out_root, "org_overrides")
-        if os.path.normpath(overrides_path) == os.path.normpath(self.overrides_out):
-            # The sync's own table has a version for each run: go on from the last one.
-            last = latest_run(spark, self.overrides_out, self.run_id)
-            if last is None:
-                raise ValueError(f"{overrides_path} holds no version from before run {self.run_id}")
-            self.overrides_path = run_path(self.overrides_out, last)
+        self.overrides_out = VersionedTable(spark, os.path.join(self.out_root, "org_overrides"))
+        if os.path.normpath(overrides_path) == os.path.normpath(self.overrides_out.path):
+            # The sync's own table has a version for each run: go on from the one before.
+            self.overrides_path = self.overrides_out.folder(before=self.run_id)
 
     @property
     def inputs(self) -> list[str]:
-        return [self.sheet_path, self.overrides_path, self.profiles_path]
+        sheet = [self.sheet] if isinstance(self.sheet, str) else []
+        return [*sheet, self.overrides_path, self.profiles_path]
 
     def _overrides(self) -> DataFrame:
         return self.spark.read.parquet(self.overrides_path).select(*OVERRIDES_SCHEMA.fieldNames())
 
     def classify(self) -> DataFrame:
         """New requests with their payload and the gate's decision (not written)."""
-        sheet = read_sheet(self.spark, self.sheet_path)
+        sheet = read_sheet(self.spark, self.sheet) if isinstance(self.sheet, str) else self.sheet
         profiles = read_profiles(self.spark, self.profiles_path, self.profiles_format)
         return enrichment.enrich_by_domain(enrichment.new_overrides(sheet, self._overrides()), profiles)
 
@@ -102,7 +103,7 @@ class OverrideSync:
     def write_overrides(self, staged: DataFrame) -> None:
         entries = enrichment.override_entries(staged.where(F.col("accepted")))
         table = self._overrides().unionByName(entries)
-        write_run(table, self.overrides_out, self.run_id, self.inputs)
+        self.overrides_out.publish(table, self.run_id, self.inputs)
 
     def history(self) -> DataFrame:
         return read_run(self.spark, self.history_path, self.run_id, HISTORY_SCHEMA)
@@ -112,7 +113,7 @@ class OverrideSync:
 
     def overrides(self) -> DataFrame:
         """This run's version of the override table."""
-        return read_run(self.spark, self.overrides_out, self.run_id, OVERRIDES_SCHEMA)
+        return self.overrides_out.read(self.run_id, OVERRIDES_SCHEMA)
 
     def run(self) -> DataFrame:
         staged = self.stage()
@@ -122,6 +123,27 @@ class OverrideSync:
         return self.overrides()
 
 
+def sync_request_log(spark: SparkSession, requests: DataFrame, overrides_path: str, profiles_path: str,
+                     out_root: str, run_times: Iterable[datetime]) -> DataFrame:
+    """Run the sync once for each of ``run_times``, on the sheet as it stood then, and return the last
+    override table. Catches up on missed days, or replays a period.
+
+    ``requests`` logs the rows added to the sheet: the sheet's columns, ``request_id`` and
+    ``requested_at``. Deliveries of one ``request_id`` count once. The first run starts from
+    ``overrides_path`` and each other one from the version of the run before it.
+    """
+    logged = checkpoint(requests.dropDuplicates(["request_id"]))
+    job = None
+    for run_at in sorted(run_times):
+        sheet = logged.where(F.col("requested_at") < F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz"))
+        start = job.overrides_out.path if job else overrides_path
+        job = OverrideSync(spark, sheet.select(*enrichment.SHEET_COLUMNS), start, profiles_path, out_root, SyncConfig(run_at=run_at))
+        job.run()
+    if job is None:
+        raise ValueError("no run times given")
+    return job.overrides()
+
+
 def override_sync(spark: SparkSession, sheet_path: str, overrides_path: str, profiles_path: str,
                   out_root: str, config: SyncConfig | None = None) -> DataFrame:
     """Run the sync and return the new override table."""

@@ -28,6 +28,7 @@ COLUMNS: dict[str, tuple[str, ...]] = {
     "occupancy_targets": ("month_start_date", "region_name", "members_target_amt"),
     "sales_goals": ("id", "select_grouping", "user_selection", "month", "goal"),
     "override_sheet": ("uuid", "name", "parent_domain", "decided_by"),
+    "override_requests": ("request_id", "requested_at", "uuid", "name", "parent_domain", "decided_by"),
     "org_overrides": ("decided_by", "organization_uuid", "parent_domain", "company_uuid"),
     "company_profiles": ("domain", "payload", "fetched_at"),
 }

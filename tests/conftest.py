@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "locations", "accounts", "occ_cap", "snapshot_desks", "snapshot_occupied", "churn_events",
     "desk_transactions", "occupancy_targets", "sales_goals", "override_sheet", "org_overrides",
-    "company_profiles",
+    "override_requests", "company_profiles",
 )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from deskflow.plans import (
-    analytics, analytics_sql, feed, feed_sql, profiles, profiles_sql, quality, quality_sql,
+    analytics, analytics_sql, closing, closing_sql, feed, feed_sql, matching, matching_sql, profiles, profiles_sql, quality, quality_sql,
+    trends, trends_sql,
 )
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 
@@ -44,6 +45,16 @@ CASES = [
     (analytics, "jv_sales_share", analytics_sql.JV_SALES_SHARE_SQL),
     (profiles, "profile_alias_index", profiles_sql.PROFILE_ALIAS_INDEX_SQL),
     (profiles, "profile_field_coverage", profiles_sql.PROFILE_FIELD_COVERAGE_SQL),
+    (matching, "domain_suggestions", matching_sql.DOMAIN_SUGGESTIONS_SQL),
+    (matching, "company_penetration", matching_sql.COMPANY_PENETRATION_SQL),
+    (trends, "account_survival", trends_sql.ACCOUNT_SURVIVAL_SQL),
+    (trends, "region_relocations", trends_sql.REGION_RELOCATIONS_SQL),
+    (trends, "expected_late_sales", trends_sql.EXPECTED_LATE_SALES_SQL),
+    (trends, "unusual_scorecard_months", trends_sql.UNUSUAL_SCORECARD_MONTHS_SQL),
+    (trends, "location_ramp_up", trends_sql.LOCATION_RAMP_UP_SQL),
+    (trends, "region_target_history", trends_sql.REGION_TARGET_HISTORY_SQL),
+    (closing, "occupancy_rollforward", closing_sql.OCCUPANCY_ROLLFORWARD_SQL),
+    (closing, "snapshot_freeze", closing_sql.SNAPSHOT_FREEZE_SQL),
 ]
 IDS = [c[1] for c in CASES]
 

@@ -7,15 +7,15 @@ import re
 
 import pytest
 
-from deskflow.plans import analytics, enrichment, feed, profiles, quality, report
+from deskflow.plans import analytics, closing, enrichment, feed, matching, profiles, quality, report, trends
 
 PLANS = [
-    (m, n) for m in (report, enrichment, quality, feed, analytics, profiles)
+    (m, n) for m in (report, enrichment, quality, feed, analytics, profiles, matching, trends, closing)
     for n in sorted(dir(m))
     if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
     and n not in {"write_growth_report", "build_growth_report", "write_report_by_month", "read_report_by_month",
                   "touched_months", "refresh_report_months", "report_table_schema", "org_domain_clusters",
-                  "unknown_location_transactions", "growth_report"}
+                  "unknown_location_transactions", "growth_report", "publish_report", "read_growth_report"}
 ]
 FORBIDDEN = re.compile(r"PythonUDF|BatchEvalPython|ArrowEvalPython|CartesianProduct|BroadcastNestedLoopJoin")
 
@@ -27,9 +27,10 @@ def test_plan_is_native(spark, sf01, mod, name):
     assert not FORBIDDEN.search(plan), name
 
 
-def test_report_scans_push_filters_and_prune(spark, sf01):
-    plan = report.build_growth_report(spark, sf01)._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan" in plan
+def test_sales_scan_pushes_the_window_and_prunes(spark, sf01):
+    plan = report.global_sales(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    scan = [ln for ln in plan.splitlines() if "desk_transactions" in ln][0]
+    assert "GreaterThanOrEqual(date_reserved_local,2018-07-01" in scan and "recorded_at" not in scan.split("ReadSchema:")[1]
 
 
 def test_live_scan_reads_bom_rows_and_needed_columns(spark, sf01):
