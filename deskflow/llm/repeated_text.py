@@ -1,18 +1,18 @@
 """Removal of every long string that occurred before, anywhere in a corpus.
 
 Text is treated as bytes. A byte is removed if a string of ``length`` bytes around it also starts
-earlier. Sorting all suffixes would find these strings, but a row for every byte of the corpus is
-too much to shuffle, so suffixes are sorted bucket by bucket, and only where sorting decides:
+earlier. A sorted list of all suffixes would show these strings, but needs a row for every byte of
+the corpus. Here strings are grouped by hashes instead, most of them many at a time:
 
 1. The least hash among a string's runs of ``GRAM`` bytes names its bucket, so equal strings share
    one. These least runs sample the text: neighbouring strings with the same one form a fragment,
    of which there is one for some 40 bytes.
-2. Fragments are ranked by their whole content first. One that equals an earlier fragment is
-   removed as a whole, which settles the inside of all long repeats.
+2. Fragments are compared by a hash of their whole content first. One that equals an earlier fragment
+   is removed as a whole, which settles the inside of all long repeats.
 3. Different fragments of one bucket may still share some strings, at the ends of repeats, and
-   periodic ones repeat their own. Only
-   these fragments fetch their text, and the strings in them are sorted one bucket at a time. A
-   bucket with very many fragments is dealt over several tasks by the strings' hashes.
+   periodic ones repeat their own. Only these fragments fetch their text, and their strings are
+   compared one bucket at a time. The strings of a bucket with very many fragments go to tasks of
+   their own by their hashes.
 """
 
 from __future__ import annotations
@@ -31,9 +31,11 @@ from deskflow.sources.sinks import checkpoint
 
 LENGTH, GRAM = 100, 24
 BUCKET_FRAGMENTS = 50_000
+_ORDER = ("least", "content", "doc", "text_key", "start")
 FRAGMENT_STRINGS = 128
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 _FRAGMENT = "least bigint, content bigint, doc bigint, text_key int, start int, strings int, periodic boolean"
+_SPELLED = f"{_FRAGMENT}, spelled binary"
 _FOUND = "least bigint, doc bigint, text_key int, start int, strings int, repeated boolean"
 
 
@@ -89,15 +91,16 @@ def _batch(schema: str, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=[f for f, _ in fields])
 
 
-def _later(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by the keys, the last two being place in the corpus, and which of the ordered rows
-    equal the row before in all other keys."""
-    order = np.lexsort(keys[::-1])
+def _later(content: list[np.ndarray], place: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Order by content and place in the corpus, and which of the ordered rows hold what an earlier
+    place holds. Copies of a row have its place, so they don't count as later."""
+    order = np.lexsort([*place[::-1], *content[::-1]])
     same = np.ones(len(order), bool)
-    for key in keys[:-2]:
+    for key in content:
         same[1:] &= key[order[1:]] == key[order[:-1]]
     same[:1] = False
-    return order, same
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    return order, np.any([key[order] != key[order[first]] for key in place], axis=0)
 
 
 def _cut(length: int):
@@ -109,7 +112,7 @@ def _cut(length: int):
 
         def settled() -> pa.RecordBatch:
             least, content, doc, key, start, strings, periodic = (np.concatenate(c) for c in zip(*held))
-            order, later = _later(least, content, doc, start)
+            order, later = _later([least, content], [doc, key, start])
             # Settled rows spread over the tasks by their place.
             least, strings = least[order], np.where(later, -1, 1) * strings[order]
             least = np.where(later, mixed(doc[order].view(np.uint64) ^ start[order].astype(np.uint64)), least)
@@ -140,12 +143,15 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least, content, *place = (table[n][~done] for n in ("least", "content", "doc", "text_key", "start", "strings", "periodic"))
         if not len(least):
             continue
-        repeated = np.zeros(len(least), bool)
-        repeated[1:] = (least[1:] == least[:-1]) & (content[1:] == content[:-1])
-        repeated[0] = before == (least[0], content[0])
-        before = (least[-1], content[-1])
+        same = np.zeros(len(least), bool)
+        same[1:] = (least[1:] == least[:-1]) & (content[1:] == content[:-1])
+        same[0] = before is not None and before[0] == (least[0], content[0])
+        leads = np.maximum.accumulate(np.where(same, -1, np.arange(len(least))))  # -1: in an earlier batch
+        own = [np.where(leads < 0, before[1][k] if before else 0, place[k][leads]) for k in range(3)]
+        before = (least[-1], content[-1]), [o[-1] for o in own]
+        repeated = same & np.any([place[k] != own[k] for k in range(3)], axis=0)
         yield _batch(_FOUND, least[repeated], *[p[repeated] for p in place[:-1]], np.ones(repeated.sum(), bool))
-        first = [c[~repeated] for c in (least, *place)]
+        first = [c[~same] for c in (least, *place)]
         if waiting is not None:
             first = [np.concatenate([w, f]) for w, f in zip(waiting[0], first)]
         # The last one may share its bucket with the next batch's first.
@@ -162,7 +168,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spell(length: int):
-    """Add their text to the fragments listed for each document."""
+    """Add their text to the fragments listed for each document. Those of wide buckets are cut into
+    their strings, each a fragment of its own named by two hashes."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 20):
@@ -170,24 +177,30 @@ def _spell(length: int):
             listed = batch.column("fragments")
             rows = listed.flatten()
             text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(listed).to_numpy(zero_copy_only=False))
-            least, start, strings, parts = (rows.field(n).to_numpy(zero_copy_only=False) for n in ("least", "start", "strings", "parts"))
-            a = offsets[text] + start
-            spelled = [data[x:y].tobytes() for x, y in zip(a.tolist(), (a + strings + length - 1).tolist())]
+            least, start, strings, wide = (rows.field(n).to_numpy(zero_copy_only=False) for n in ("least", "start", "strings", "wide"))
             doc, key = (batch.column(c).to_numpy(zero_copy_only=False)[text] for c in ("doc", "text_key"))
-            yield _batch("least bigint, parts int, doc bigint, text_key int, start int, strings int, spelled binary", least, parts, doc, key, start, strings, spelled)
+            a = offsets[text] + start
+            narrow = np.flatnonzero(~wide)
+            spelled = [data[x:y].tobytes() for x, y in zip(a[narrow].tolist(), (a + strings + length - 1)[narrow].tolist())]
+            none = np.zeros(len(narrow), np.int64)
+            yield _batch(_SPELLED, least[narrow], none, *[c[narrow] for c in (doc, key, start, strings)], none.astype(bool), spelled)
+            row = np.repeat(np.flatnonzero(wide), strings[wide])
+            within = np.arange(len(row)) - np.repeat(np.cumsum(strings[wide]) - strings[wide], strings[wide])
+            hashes = [_string_hashes(data, a[row] + within, length, odd) for odd in _ODD]
+            yield _batch(_SPELLED, *hashes, doc[row], key[row], start[row] + within, np.ones(len(row), np.int32), np.zeros(len(row), bool), [None] * len(row))
 
     return spell
 
 
 def _sort_buckets(length: int):
-    """Of rows sorted by bucket and part: the strings that an earlier fragment holds."""
+    """Of rows sorted by bucket: the strings that an earlier fragment holds."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
 
         def repeated() -> pa.RecordBatch:
             a, b, doc, key, start = (np.concatenate(c) for c in zip(*held))
-            order, later = _later(a, b, doc, start)
+            order, later = _later([a, b], [doc, key, start])
             doc, key, start = (c[order[later]] for c in (doc, key, start))
             order = np.lexsort((start, key, doc))
             doc, key, start = doc[order], key[order], start[order]
@@ -200,24 +213,23 @@ def _sort_buckets(length: int):
         bucket = None
         for batch in batches:
             for some in pieces(iter([batch]), "spelled", 1 << 20):
-                least, parts, part, doc, key, start, strings = (some.column(n).to_numpy(zero_copy_only=False) for n in ("least", "parts", "part", "doc", "text_key", "start", "strings"))
+                least, doc, key, start, strings = (some.column(n).to_numpy(zero_copy_only=False) for n in ("least", "doc", "text_key", "start", "strings"))
                 data = np.frombuffer(b"".join(some.column("spelled").to_pylist()) + bytes(8), np.uint8)
                 row = np.repeat(np.arange(len(least)), strings)
                 within = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
                 at = (np.cumsum(strings + length - 1) - strings - length + 1)[row] + within
                 a, b = (_string_hashes(data, at, length, odd) for odd in _ODD)
-                own = a % parts[row].astype(np.uint64) == part[row].astype(np.uint64)
-                row, cols = row[own], [a[own], b[own], doc[row[own]], key[row[own]], (start[row] + within)[own]]
+                cols = [a, b, doc[row], key[row], start[row] + within]
                 if sum(len(h[0]) for h in held) > 1_000_000:
                     # Only whole buckets are settled; the one that goes on here is kept.
-                    goes_on = (least[row] == bucket[0]) & (part[row] == bucket[1])
+                    goes_on = least[row] == bucket
                     held.append([c[goes_on] for c in cols])
                     if not goes_on.all():
                         yield repeated()
                         held.clear()
-                    row, cols = row[~goes_on], [c[~goes_on] for c in cols]
+                    cols = [c[~goes_on] for c in cols]
                 held.append(cols)
-                bucket = least[-1], part[-1]
+                bucket = least[-1]
         if held:
             yield repeated()
 
@@ -258,23 +270,24 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
 
     Returns ``id_col`` (a long), ``n_bytes``, ``removed`` (spans of removed bytes) and ``kept`` (the
     remaining bytes, which may cut a character apart), one row per input row. A null text is empty.
-    Null ids come before all others. Rows with one id count as one document: a repeated row keeps
-    what the first one keeps. Other columns are ignored.
+    Null ids come before all others. Rows with equal id and text are one document, so a repeated row
+    keeps what the first one keeps; different texts under one id follow each other in a fixed order.
+    Other columns are ignored. Buckets of over ``bucket_fragments`` fragments are dealt by string.
     """
     if length < 16:
         raise ValueError("strings of fewer than 16 bytes can't be told apart by their samples")
     texts = documents.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.hash(F.col(text_col)).alias("text_key"),
                              F.coalesce(text_col, F.lit("")).alias("text"))
     cut = texts.mapInArrow(_cut(length), _FRAGMENT).repartition("least")
-    found = checkpoint(cut.sortWithinPartitions("least", "content", "doc", "start").mapInArrow(_settle, _FOUND))
+    found = checkpoint(cut.sortWithinPartitions(*_ORDER).mapInArrow(_settle, _FOUND))
 
     open_ = found.where("NOT repeated")
-    parts = open_.groupBy("least").agg(F.ceil(F.count(F.lit(1)) / bucket_fragments).cast("int").alias("parts"))
-    listed = open_.join(parts, "least").groupBy("doc", "text_key").agg(F.collect_set(F.struct("least", "start", "strings", "parts")).alias("fragments"))
-    one_each = texts.join(listed, ["doc", "text_key"]).select("doc", "text_key", "text", "fragments")
-    spelled = one_each.mapInArrow(_spell(length), "least bigint, parts int, doc bigint, text_key int, start int, strings int, spelled binary")
-    dealt = spelled.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).repartition("least", "part")
-    shared = dealt.sortWithinPartitions("least", "part").mapInArrow(_sort_buckets(length), _FOUND)
+    wide = open_.groupBy("least").agg((F.count(F.lit(1)) > bucket_fragments).alias("wide"))
+    listed = open_.join(wide, "least").groupBy("doc", "text_key").agg(F.collect_set(F.struct("least", "start", "strings", "wide")).alias("fragments"))
+    spelled = checkpoint(texts.join(listed, ["doc", "text_key"]).select("doc", "text_key", "text", "fragments").mapInArrow(_spell(length), _SPELLED))
+    narrow = spelled.where("spelled IS NOT NULL").repartition("least").sortWithinPartitions("least").mapInArrow(_sort_buckets(length), _FOUND)
+    strings = spelled.where("spelled IS NULL").drop("spelled").repartition("least").sortWithinPartitions(*_ORDER).mapInArrow(_settle, _FOUND)
+    shared = narrow.unionByName(strings.where("repeated"))
 
     spans = found.where("repeated").unionByName(shared).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "strings")).alias("found"))
     out = texts.join(spans, ["doc", "text_key"], "left").select("doc", "text", "found")

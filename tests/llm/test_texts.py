@@ -131,7 +131,7 @@ def test_repeated_passages_of_two_lines_and_sentences_go(spark):
 
 def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
     seen, out = set(), []
-    for i, text in sorted(rows):
+    for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for at in range(len(data) - length + 1):
@@ -152,6 +152,17 @@ def test_repeats_are_removed_byte_for_byte(spark, bucket_fragments):
     assert Counter((r.doc_id, r.n_bytes, bytes(r.kept), len(r.removed)) for r in got) == Counter(without_repeats(rows, 100))
 
 
+@pytest.mark.parametrize("bucket_fragments", [1, 50_000])
+def test_repeated_rows_keep_what_the_first_one_keeps(spark, bucket_fragments):
+    rng = random.Random(21)
+    texts = [words(rng, 120) for _ in range(3)]
+    periodic = "ka lo " * 60
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1] + texts[0]), (2, texts[1] + texts[0]), (3, periodic), (3, periodic), (None, texts[2]), (None, texts[2]), (4, texts[2])]
+    got = Counter((r.doc_id, bytes(r.kept)) for r in remove_repeats(documents(spark, rows), bucket_fragments=bucket_fragments).collect())
+    once = {(i, bytes(kept)) for i, _, kept, _ in without_repeats(list(dict.fromkeys(rows)), 100)}
+    assert set(got) == once and got[1, texts[0].encode()] == got[None, texts[2].encode()] == 2 and got[4, b""] == 1
+
+
 def test_repeats_of_an_empty_table(spark):
     assert remove_repeats(documents(spark, [(1, "x")]).limit(0)).count() == 0
 
