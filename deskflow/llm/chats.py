@@ -12,6 +12,7 @@ the best state at each cut, and then every block is repaired by itself.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ FOLLOWS = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 MERGE, INSERT, RELABEL, NAME = 1, 2, 3, 1  # NAME: give a role to a turn that has none of the three
 BLOCK_TURNS = 4096
 _NEVER = 1 << 40
+_MARK = re.compile(r"<\|(?=im_start\||im_end\|)")
 
 
 def _steps(role: int | None) -> list[list[tuple[int, tuple[int, ...], bool]]]:
@@ -113,9 +115,11 @@ def repair(turns: list[tuple[int | None, str]], start: int = START, end: int | N
 
 
 def render(turns: list[tuple[int, str]], continues: bool, first: bool, last: bool) -> str:
-    """The turns in chat markup. Parts of one conversation, put end to end, give the whole."""
+    """The turns in chat markup. Parts of one conversation, put end to end, give the whole. A mark in a
+    text gets a space after its first character, so that no text can open or close a turn."""
     parts = []
     for i, (role, text) in enumerate(turns):
+        text = _MARK.sub("< |", text)
         if i == 0 and continues:
             parts.append("\n\n" + text)
         else:

@@ -104,8 +104,10 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, text_col: str
     with ``n_words``, ``n_hit`` (words in shared spans), ``spans`` (array of first word and end)
     and ``item_ids`` (sorted strings), one row per input row, repeated rows included. Null and
     empty texts have no words and match nothing; items with a null id count as hits without
-    being listed. Items with equal words are matched once and listed each.
+    being listed. Items with equal words are matched once and listed each. Columns of the new names are
+    replaced.
     """
+    documents = documents.drop("n_words", "n_hit", "spans", "item_ids", "matches")
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"), _item_windows(window)(F.col("text")).alias("windows"))
     items = checkpoint(items.where("size(windows) > 0").withColumn("passage", F.sha2(F.array_join("windows", "\n"), 256)))
     in_passage = items.select("passage", F.explode("windows").alias("window")).distinct()

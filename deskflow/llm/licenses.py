@@ -153,6 +153,11 @@ def scan_licenses(documents: DataFrame, text_col: str = "text", wordings: list[t
         places = F.expr("cast(map() as map<string,array<struct<i:int,n:int>>>)")
     every = F.expr("split(trim(regexp_replace(lower(_text), '[^\\\\p{L}\\\\p{N}]+', ' ')), ' ')")
     hits = F.expr(f"filter(sequence(0, size(_every)), i -> i + 1 < size(_every) AND concat(_every[i], ' ', _every[i + 1]) IN ({rare}))")
+    # Every match holds a rare pair, so texts without one are done here: they aren't cut into parts, and
+    # the tables of wordings aren't copied into their rows.
+    parts = F.when(F.size("_hits") > 0, parts).otherwise(F.expr("cast(array() as array<string>)"))
+    places = F.when(F.size("_hits") > 0, places)
+    table = F.when(F.size("_pairs") > 0, table)
     starts = F.expr("""array_distinct(flatten(transform(_hits, i -> transform(_places[concat(_every[i], ' ', _every[i + 1])],
         p -> struct(greatest(i - p.i, 0) AS start, p.n AS n)))))""")
     windows = F.expr("transform(_starts, w -> struct(array_join(slice(_every, w.start + 1, w.n), ' ') AS excerpt, false AS whole, slice(_every, w.start + 1, w.n) AS words))")
@@ -169,8 +174,8 @@ def scan_licenses(documents: DataFrame, text_col: str = "text", wordings: list[t
     top = F.expr("""array_sort(licenses, (a, b) -> CASE WHEN a.dice > b.dice THEN -1 WHEN a.dice < b.dice THEN 1
         WHEN a.license < b.license THEN -1 ELSE 1 END)[0].license""")
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (text_col, "licenses", "license")]
-    out = documents.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("_text")).select(*others, parts.alias("_parts"), every.alias("_every"))
-    out = out.select(*others, "_parts", "_every", hits.alias("_hits")).select(*others, "_parts", "_every", "_hits", places.alias("_places"))
+    out = documents.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("_text")).select(*others, "_text", every.alias("_every"))
+    out = out.select(*others, "_text", "_every", hits.alias("_hits")).select(*others, parts.alias("_parts"), "_every", "_hits", places.alias("_places"))
     out = out.select(*others, "_parts", "_every", starts.alias("_starts"))
     out = out.select(*others, F.concat(words, windows).alias("_words")).select(*others, pairs.alias("_pairs"))
     out = out.select(*others, "_pairs", table.alias("_known")).select(*others, scored.alias("_found")).select(*others, best.alias("licenses"))

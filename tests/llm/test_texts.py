@@ -47,6 +47,12 @@ def test_benchmark_overlap_matches_all_windows(spark):
     assert sum(k[3] > 0 for k in got) > 15
 
 
+def test_columns_of_the_new_names_are_replaced(spark):
+    docs = documents(spark, [(1, "ka lo")]).selectExpr("*", "'x' AS n_words", "'x' AS SPANS", "'x' AS item_ids", "'x' AS matches", "'x' AS kept")
+    found = benchmark_overlap(docs, spark.createDataFrame([(7, "ka lo")], "item_id long, text string"))
+    assert [r.asDict() for r in found.collect()] == [{"doc_id": 1, "kept": "x", "n_words": 2, "n_hit": 2, "spans": [(0, 2)], "item_ids": ["7"]}]
+
+
 def test_benchmark_overlap_of_empty_tables(spark):
     docs, items = documents(spark, [(1, "ka lo")]), spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.n_hit) for r in benchmark_overlap(docs, items).collect()] == [(2, 0)]
