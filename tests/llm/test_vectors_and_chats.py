@@ -102,3 +102,10 @@ def test_pipeline_runs_over_odd_rows(spark, odd):
     out = corpus_pipeline.run(spark, odd)
     assert {*docs.columns, "ids", "offsets", "decoded"} <= {*out.columns}
     assert 0 < out.count() < docs.count() and out.count() == out.select("doc_id").distinct().count()
+
+
+def test_texts_without_letters_go_also_if_no_language_is_declared(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, None, None), (2, "12 !?", None), (3, "ka lo", None), (4, "", None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [3]
