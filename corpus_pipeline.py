@@ -25,10 +25,10 @@ from deskflow.sources.sinks import write_work_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a language: null ones and those without letters. The others keep their
     declared language or, where it is missing, get the predicted one. Languages are learned from the
-    documents that declare one; if none does, all documents stay as they are."""
+    documents that declare one; if none does, texts with letters stay as they are."""
     model = train(docs)
     if not model.languages:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify(docs, model, keep_text=True).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*[f"`{c}`" for c in docs.columns])
 
