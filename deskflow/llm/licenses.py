@@ -2,19 +2,20 @@
 
 A text's lines, its paragraphs and the whole text are candidates, and so are windows of a template's
 length, placed where its rarer word pairs occur, so a notice is found within a longer line or text.
-Any window alike enough holds one of these pairs at least. A candidate is compared with the
-templates of similar size by the Dice coefficient of their sets of neighbouring word pairs. Sizes
-prune: sets of a and b pairs reach a coefficient of d only if the smaller one holds at least
+Any candidate alike enough holds one of these pairs at least. So texts without one are left alone,
+and a candidate is compared with the templates that share one with it and are of similar size, by
+the Dice coefficient of their sets of neighbouring word pairs. Sizes prune: sets of a and b pairs reach a coefficient of d only if the smaller one holds at least
 d / (2 - d) times the pairs of the larger. Everything is built from DataFrame functions, without a
 shuffle.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.llm.rows import read
@@ -25,12 +26,13 @@ _CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribu
 _NAMES = {
     "MIT": ("the MIT License",), "ISC": ("the ISC License",), "Unlicense": ("the Unlicense",),
     "BSD-2-Clause": ("the BSD 2-Clause License", "the Simplified BSD License"), "BSD-3-Clause": ("the BSD 3-Clause License", "the New BSD License"),
-    "Apache-2.0": ("the Apache License, Version 2.0",), "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"), "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"), "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     **{f"{short}-{v}.0": (f"the GNU {name}General Public License, version {v}",) for short, name, versions in
        (("GPL", "", (2, 3)), ("LGPL", "Lesser ", (3,)), ("AGPL", "Affero ", (3,))) for v in versions},
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     **{f"CC-{k}-{v}": (f"CC {k} {v}", f"the Creative Commons {name} {v} International License") for k, name in _CC.items() for v in ("3.0", "4.0")},
 }
-_PHRASES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This project is distributed under the terms of {}.")
+_PHRASES = ("SPDX-License-Identifier: {id}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This project is distributed under the terms of {}.")
 # The standard wording that stands at the head of files or in license files, by SPDX identifier.
 _NOTICES = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
@@ -71,7 +73,8 @@ _TEXTS = [
         derived from this software without specific prior written permission. """)),
     ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell,
         or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
-    ("GPL-2.0", _GNU.format("", 2)), ("LGPL-3.0", _GNU.format("Lesser ", 3)), ("AGPL-3.0", _GNU.format("Affero ", 3)),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("GPL-2.0", _GNU.format("", 2)), ("LGPL-2.1", _GNU.format("Lesser ", "2.1").replace("program", "library")), ("LGPL-3.0", _GNU.format("Lesser ", 3)), ("AGPL-3.0", _GNU.format("Affero ", 3)),
     ("GPL-2.0", _GNU_TEXT.format("", "2, June 1991 Copyright (C) 1989, 1991", "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA ")),
     *[(i, _GNU_TEXT.format(name, f"3, {date} 2007 Copyright (C) 2007", "<https://fsf.org/> "))
       for i, name, date in (("GPL-3.0", "", "29 June"), ("LGPL-3.0", "LESSER ", "29 June"), ("AGPL-3.0", "AFFERO ", "19 November"))],
@@ -85,11 +88,20 @@ _TEXTS = [
 # Words that tell relatives apart. A candidate must hold those of the template, and within a family no others.
 _VERSIONS = ("2", "3", "4")
 _FAMILIES = {"GPL": ("lesser", "affero"), "CC-BY": ("nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives"), "BSD": ("endorse",)}
+# Words that turn a short statement into its opposite, also just before it.
+_DENIALS = ("not", "never")
+_STATEMENT_WORDS = 20
 
 
 def templates() -> list[tuple[str, str]]:
     """Pairs of license identifier and wording: short statements and standard notices."""
-    return [(i, phrase.format(name)) for i, names in _NAMES.items() for name in names for phrase in _PHRASES] + _TEXTS + list(_NOTICES.items())
+    stated = dict.fromkeys((i, phrase.format(name, id=i)) for i, names in _NAMES.items() for name in names for phrase in _PHRASES)
+    return list(stated) + _TEXTS + list(_NOTICES.items())
+
+
+def labels() -> list[tuple[str, str]]:
+    """Pairs of license identifier and wording that count as a line or paragraph of their own only."""
+    return [(i, label) for i, names in _NAMES.items() for label in (f"License: {i}", *(name.removeprefix("the ") for name in names))]
 
 
 def _words(text: str) -> list[str]:
@@ -101,85 +113,117 @@ def _word_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def _anchors(wordings: list[str], dice: float) -> dict[str, set[tuple[int, int]]]:
-    """Rarer word pairs of the wordings, each with its places: words before it, words in the wording.
+def _anchors(wordings: list[str], dice: float) -> dict[str, set[tuple[int, int, int]]]:
+    """Rarer word pairs of the wordings, each with its places: number of the wording, words before
+    it, words in the wording.
 
     A set that reaches ``dice`` lacks at most (2 - 2 dice) / (2 - dice) of a wording's pairs, so one
-    pair more than that is enough. Pairs of few wordings and of long words count as rare."""
+    pair more than that is enough. Pairs of few wordings and of long words count as rare, those of
+    short words alone, such as "of the", only if no others are left."""
     times = Counter(pair for w in wordings for pair in _word_pairs(w))
-    found: dict[str, set[tuple[int, int]]] = {}
-    for words, pairs in [(_words(w), _word_pairs(w)) for w in wordings]:
-        rare = set(sorted(pairs, key=lambda p: (times[p], -len(p), p))[:int(len(pairs) * (2 - 2 * dice) / (2 - dice) + 1e-9) + 1])
+    found: dict[str, set[tuple[int, int, int]]] = {}
+    for t, (words, pairs) in enumerate((_words(w), _word_pairs(w)) for w in wordings):
+        rare = set(sorted(pairs, key=lambda p: (max(map(len, p.split())) < 5, times[p], -len(p), p))[:int(len(pairs) * (2 - 2 * dice) / (2 - dice) + 1e-9) + 1])
         for i, pair in enumerate(map(" ".join, zip(words, words[1:]))):
             if pair in rare:
-                found.setdefault(pair, set()).add((i, len(words)))
+                found.setdefault(pair, set()).add((t, i, len(words)))
     return found
 
 
+def _word_pairs_of(words: Column) -> Column:
+    """Neighbouring words of an array, joined by a space."""
+    return F.array_compact(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b)))
+
+
+def _constant(value: object, kind: str) -> Column:
+    """A table that is part of the plan; it is parsed once, when the query is optimised."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def scan_licenses(documents: DataFrame, text_col: str = "text", wordings: list[tuple[str, str]] | None = None, dice: float = DICE) -> DataFrame:
     """Find the licenses that texts state or contain.
 
     Replaces the text by ``licenses``: for each license found its identifier, the highest ``dice``
     and the ``excerpt`` it was found in (within a longer line, its words in lower case), ordered by identifier, and ``license``, the best match (of
     equal ones the first by identifier) or null. Each candidate counts for the template it is most
-    like. A null or empty text has no licenses. ``wordings`` (by default ``templates()``) become
-    part of the plan, so they should be hundreds at most. Rows are independent of each other; other
-    columns stay, unless they have one of the new names.
+    like. A null or empty text has no licenses. ``wordings`` (by default ``templates()`` and
+    ``labels()``) become part of the plan, so they should be hundreds at most. Rows are independent
+    of each other; other columns stay, unless they have one of the new names.
     """
-    known = [(i, p) for i, w in (templates() if wordings is None else wordings) if (p := _word_pairs(w))]
-    sizes = [len(p) for _, p in known] or [1]
-    least, most = dice / (2 - dice) * min(sizes), (2 - dice) / dice * max(sizes)
-    marks = [*_VERSIONS, *(w for words in _FAMILIES.values() for w in words)]
-
-    def listed(items: list[str]):
-        return F.array(*map(F.lit, items)).cast("array<string>")
-
-    def template(license: str, pairs: list[str]):
-        own = {w for pair in pairs for w in pair.split(" ")}
-        others = [w for family, words in _FAMILIES.items() if family in license for w in words if w not in own]
-        return F.struct(F.lit(license).alias("id"), listed(pairs).alias("pairs"), listed([m for m in marks if m in own]).alias("needs"), listed(others).alias("bars"))
-
-    table = F.array(*[template(i, p) for i, p in known])
-    if not known:
-        table = F.expr("cast(array() as array<struct<id:string,pairs:array<string>,needs:array<string>,bars:array<string>>>)")
-    # A word has a letter at least, so short and long candidates go before they are cut into words.
-    parts = F.expr(f"array_distinct(concat(array(_text), split(_text, '\\n\\\\s*\\n'), split(_text, '\\n')))")
-    words = F.expr(f"""filter(transform(filter(_parts, p -> length(p) > {least:.0f}), p -> struct(p AS excerpt, true AS whole,
-        split(trim(regexp_replace(lower(p), '[^\\\\p{{L}}\\\\p{{N}}]+', ' ')), ' ') AS words)), x -> size(x.words) BETWEEN {max(2, least):.0f} AND {4 * most:.0f})""")
-    anchors = _anchors([w for _, w in (templates() if wordings is None else wordings)], dice)
-    rare = ", ".join(f"'{pair}'" for pair in anchors) or "NULL"
-    places = F.create_map(*[c for pair, at in anchors.items() for c in (F.lit(pair), F.array(*[F.struct(F.lit(i).alias("i"), F.lit(n).alias("n")) for i, n in sorted(at)]))])
-    if not anchors:
-        places = F.expr("cast(map() as map<string,array<struct<i:int,n:int>>>)")
-    every = F.expr("split(trim(regexp_replace(lower(_text), '[^\\\\p{L}\\\\p{N}]+', ' ')), ' ')")
-    hits = F.expr(f"filter(sequence(0, size(_every)), i -> i + 1 < size(_every) AND concat(_every[i], ' ', _every[i + 1]) IN ({rare}))")
-    # Every match holds a rare pair, so texts without one are done here: they aren't cut into parts, and
-    # the tables of wordings aren't copied into their rows.
-    parts = F.when(F.size("_hits") > 0, parts).otherwise(F.expr("cast(array() as array<string>)"))
-    places = F.when(F.size("_hits") > 0, places)
-    table = F.when(F.size("_pairs") > 0, table)
-    starts = F.expr("""array_distinct(flatten(transform(_hits, i -> transform(_places[concat(_every[i], ' ', _every[i + 1])],
-        p -> struct(greatest(i - p.i, 0) AS start, p.n AS n)))))""")
-    windows = F.expr("transform(_starts, w -> struct(array_join(slice(_every, w.start + 1, w.n), ' ') AS excerpt, false AS whole, slice(_every, w.start + 1, w.n) AS words))")
-    windows = F.filter(windows, lambda x: F.size(x["words"]) > 1)
-    pairs = F.expr(f"""transform(_words, x -> struct(x.excerpt, x.whole, array_intersect(array({', '.join(map(repr, marks))}), x.words) AS marks, array_distinct(
-        transform(sequence(1, size(x.words) - 1), i -> concat(x.words[i - 1], ' ', x.words[i]))) AS pairs))""")
-    fits = f"size(x.pairs) >= {dice / (2 - dice)} * size(t.pairs) AND size(t.pairs) >= {dice / (2 - dice)} * size(x.pairs)"
-    score = "2D * size(array_intersect(t.pairs, x.pairs)) / (size(t.pairs) + size(x.pairs))"
-    same = "size(array_except(t.needs, x.marks)) = 0 AND size(array_intersect(t.bars, x.marks)) = 0"
-    scored = F.expr(f"""filter(transform(_pairs, x -> array_max(transform(filter(_known, t -> {fits} AND {score} >= {dice} AND {same}), t -> struct(
-        {score} AS dice, t.id AS license, x.whole, x.excerpt)))), m -> m IS NOT NULL)""")
+    listed = [(i, w, False) for i, w in wordings] if wordings is not None else [*((i, w, False) for i, w in templates()), *((i, w, True) for i, w in labels())]
+    listed = [x for x in listed if _word_pairs(x[1])]
+    sizes = [len(_word_pairs(w)) for _, w, _ in listed] or [1]
+    smaller = dice / (2 - dice)
+    least, most = smaller * min(sizes), max(sizes) / smaller
+    marks = [*_VERSIONS, *_DENIALS, *(w for words in _FAMILIES.values() for w in words)]
+
+    def template(license: str, wording: str, label: bool) -> dict:
+        own = set(_words(wording))
+        bars = [w for family, words in _FAMILIES.items() if family in license for w in words if w not in own]
+        if len(own) <= _STATEMENT_WORDS:
+            bars += [w for w in _DENIALS if w not in own]
+        return {"id": license, "pairs": _word_pairs(wording), "needs": [m for m in marks if m in own and m not in _DENIALS], "bars": bars, "label": label}
+
+    known = _constant([template(*x) for x in listed], "array<struct<id:string,pairs:array<string>,needs:array<string>,bars:array<string>,label:boolean>>")
+    anchors = _anchors([w for _, w, _ in listed], dice)
+    places = _constant({pair: [{"t": t, "i": i, "n": n} for t, i, n in sorted(at)] for pair, at in anchors.items()}, "map<string,array<struct<t:int,i:int,n:int>>>")
+
+    def cut(text: Column) -> Column:
+        return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+    def unit(excerpt: Column, whole: bool, words: Column, before: Column) -> Column:
+        return F.struct(excerpt.alias("excerpt"), F.lit(whole).alias("whole"), words.alias("words"), before.alias("before"))
+
+    nothing = F.array().cast("array<string>")
+    every, hits = F.col("_every"), F.col("_hits")
+    # Every match holds a rare pair, so texts without one are done here, and so are parts without one.
+    found_at = F.filter(F.sequence(F.lit(0), F.size(every)), lambda i: F.concat(F.get(every, i), F.lit(" "), F.get(every, i + 1)).isin(list(anchors)))
+    lines = F.zip_with(F.split("_text", "\n"), F.col("_lines"), lambda text, words: unit(text, True, words, nothing))
+    paragraphs = F.transform(F.split("_text", r"\n\s*\n"), lambda text: unit(text, True, cut(text), nothing))
+    # A window is a number, start * 100000 + length, as arrays of numbers lose repeats quickly.
+    windows = F.array_distinct(F.flatten(F.transform(hits, lambda i: F.transform(
+        places[F.concat(every[i], F.lit(" "), every[i + 1])], lambda p: F.greatest(i - p["i"], F.lit(0)).cast("long") * 100_000 + p["n"]))))
+
+    def window(w: Column) -> Column:
+        start = F.floor(w / 100_000).cast("int")
+        words = F.slice(every, start + 1, (w % 100_000).cast("int"))
+        return unit(F.array_join(words, " "), False, words, F.slice(every, F.greatest(start - 1, F.lit(1)), F.least(start, F.lit(2))))
+
+    units = F.filter(F.concat(lines, paragraphs, F.array(unit(F.col("_text"), True, every, nothing)), F.transform(windows, window)),
+                     lambda x: F.size(x["words"]).between(max(2, int(least)), int(4 * most) + 1))
+    paired = F.transform(units, lambda x: F.struct(x["excerpt"].alias("excerpt"), x["whole"].alias("whole"), F.array_distinct(_word_pairs_of(x["words"])).alias("pairs"),
+                                                   F.array_intersect(F.concat(x["words"], x["before"]), F.array(*map(F.lit, marks))).alias("marks")))
+    # Each part meets the templates that share a rare pair with it.
+    near = F.transform(F.col("_paired"), lambda x: F.struct(x.alias("x"), F.array_distinct(F.flatten(F.transform(
+        F.filter(x["pairs"], lambda p: p.isin(list(anchors))), lambda p: F.transform(places[p], lambda at: at["t"])))).alias("near")))
+
+    def compared(unit_: Column) -> Column:
+        x = unit_["x"]
+
+        def fits(t: Column) -> Column:
+            a, b = F.size(x["pairs"]), F.size(t["pairs"])
+            return ((a >= smaller * b) & (b >= smaller * a) & (x["whole"] | ~t["label"])
+                    & (F.size(F.array_except(t["needs"], x["marks"])) == 0) & (F.size(F.array_intersect(t["bars"], x["marks"])) == 0))
+
+        def scored(t: Column) -> Column:
+            score = F.lit(2.0) * F.size(F.array_intersect(t["pairs"], x["pairs"])) / (F.size(t["pairs"]) + F.size(x["pairs"]))
+            return F.struct(score.alias("dice"), t["id"].alias("license"), x["whole"].alias("whole"), x["excerpt"].alias("excerpt"))
+
+        return F.array_max(F.transform(F.filter(F.transform(unit_["near"], lambda t: known[t]), fits), scored))
+
+    scored = F.filter(F.transform(F.filter("_near", lambda u: F.size(u["near"]) > 0), compared), lambda m: m["dice"] >= dice)
     best = F.expr("""transform(array_sort(array_distinct(_found.license)), l -> array_max(transform(filter(_found, m -> m.license = l),
         m -> struct(m.dice AS dice, m.license AS license, m.whole AS whole, m.excerpt AS excerpt))))""")
     top = F.expr("""array_sort(licenses, (a, b) -> CASE WHEN a.dice > b.dice THEN -1 WHEN a.dice < b.dice THEN 1
         WHEN a.license < b.license THEN -1 ELSE 1 END)[0].license""")
-    others = [F.col(f"`{c}`") for c in documents.columns if c not in (text_col, "licenses", "license")]
-    out = documents.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("_text")).select(*others, "_text", every.alias("_every"))
-    out = out.select(*others, "_text", "_every", hits.alias("_hits")).select(*others, parts.alias("_parts"), "_every", "_hits", places.alias("_places"))
-    out = out.select(*others, "_parts", "_every", starts.alias("_starts"))
-    out = out.select(*others, F.concat(words, windows).alias("_words")).select(*others, pairs.alias("_pairs"))
-    out = out.select(*others, "_pairs", table.alias("_known")).select(*others, scored.alias("_found")).select(*others, best.alias("licenses"))
-    out = out.withColumn("licenses", F.transform("licenses", lambda m: m.dropFields("whole")))
+    none = F.expr("cast(array() AS array<struct<dice:double,license:string,excerpt:string>>)")
+    others = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in (text_col.lower(), "licenses", "license")]
+    out = documents.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    out = out.select(*others, "_text", F.transform(F.split("_text", "\n"), cut).alias("_lines"))
+    out = out.select(*others, "_text", "_lines", F.flatten("_lines").alias("_every")).select(*others, "_text", "_lines", "_every", found_at.alias("_hits"))
+    out = out.select(*others, F.when(F.size("_hits") > 0, paired).alias("_paired")).select(*others, near.alias("_near")).select(*others, scored.alias("_found"))
+    out = out.select(*others, F.transform(best, lambda m: m.dropFields("whole")).alias("licenses"))
+    out = out.select(*others, F.coalesce("licenses", none).alias("licenses"))
     return out.select(*others, "licenses", F.when(F.size("licenses") > 0, top).alias("license"))
 
 

@@ -199,6 +199,41 @@ def test_related_licenses_get_their_own_names(spark):
     assert [[x.license for x in r.licenses] for r in scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()] == [[i] for i in want]
 
 
+def test_short_statements_and_their_denial(spark):
+    rows = {"# SPDX-License-Identifier: MIT": "MIT", "License: MIT": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0", "MIT License": "MIT",
+            "This software is not released under the MIT License.": None, "Not licensed under the MIT License": None, "We saw an MIT License plate today": None,
+            "To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+            """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as
+            published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""": "LGPL-2.1"}
+    got = scan_licenses(documents(spark, list(enumerate(rows)))).orderBy("doc_id").collect()
+    assert [r.license for r in got] == list(rows.values())
+
+
+def dice(a: list[str], b: list[str]) -> float:
+    a, b = set(zip(a, a[1:])), set(zip(b, b[1:]))
+    return 2 * len(a & b) / (len(a) + len(b)) if a and b else 0.0
+
+
+def test_licenses_match_a_comparison_with_every_template(spark):
+    rng = random.Random(12)
+    wordings = [(f"L{i}", words(rng, rng.choice([4, 9, 30]))) for i in range(12)]
+
+    def noisy(text: str) -> str:
+        return " ".join(rng.choice(["ka", w]) if rng.random() < 0.15 else w for w in text.split())
+
+    rows = [(i, "\n".join(rng.choice([words(rng, 8), noisy(rng.choice(wordings)[1]), ""]) for _ in range(rng.randrange(1, 7)))) for i in range(150)]
+    found = 0
+    for r in scan_licenses(documents(spark, rows), wordings=wordings).collect():
+        text = rows[r.doc_id][1]
+        scores = {x.license: x.dice for x in r.licenses}
+        for part in {text, *text.split("\n"), *re.split(r"\n\s*\n", text)}:
+            best = max((dice(part.split(), w.split()), i) for i, w in wordings)
+            assert best[0] < 0.8 or scores[best[1]] >= best[0] - 1e-9
+        assert all(x.dice == pytest.approx(dice(x.excerpt.split(), dict(wordings)[x.license].split())) and x.dice >= 0.8 for x in r.licenses)
+        found += len(scores)
+    assert found > 50
+
+
 def test_license_score_is_the_dice_coefficient(spark):
     row = scan_licenses(documents(spark, [(1, "a b c d e x")]), wordings=[("L", "a b c d e f"), ("M", "a b " * 40)], dice=0.5).first()
     assert row.licenses[0].dice == pytest.approx(2 * 4 / 10)
