@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from deskflow.llm.decontamination import benchmark_overlap
 from deskflow.llm.languages import identify, train
 from deskflow.llm.licenses import scan_licenses, templates
-from deskflow.llm.repeated_lines import remove_repeated_lines
+from deskflow.llm.repeated_lines import CODE, CODE_LINES, CODE_WORDS, remove_repeated_lines
 from deskflow.llm.repeated_text import remove_repeats
 from deskflow.llm.simhash import golay_keys, links, near_duplicate_groups
 from tests.llm.texts import Groups, documents, odd_rows, words
@@ -100,13 +100,20 @@ def test_links_refuse_distances_without_guarantee(spark):
         links(spark.range(3).withColumnRenamed("id", "fingerprint"), max_bits=4)
 
 
+def counts(lines: tuple, run: int, long: int) -> bool:
+    n_words = len(" ".join(lines).split())
+    if any(re.search(CODE, x) for x in lines):
+        return len(lines) == CODE_LINES or len(lines) <= run and n_words >= CODE_WORDS
+    return len(lines) == run or len(lines) < run and n_words >= long
+
+
 def without_repeated_lines(rows: list[tuple], run: int, long: int) -> list[tuple]:
     seen, out = set(), []
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         lines = text.split("\n") if text is not None else []
         full = [(n, x.rstrip(" ")) for n, x in enumerate(lines) if x.strip(" ")]
-        runs = [(tuple(x for _, x in full[n:n + k]), full[n][0], full[n + k - 1][0]) for k in range(1, run + 1) for n in range(len(full) - k + 1)]
-        runs = [r for r in runs if len(r[0]) == run or len(" ".join(r[0]).split()) >= long]
+        runs = [(tuple(x for _, x in full[n:n + k]), full[n][0], full[n + k - 1][0]) for k in range(1, CODE_LINES + 1) for n in range(len(full) - k + 1)]
+        runs = [r for r in runs if counts(r[0], run, long)]
         gone = set()
         for content, first, last in sorted(runs, key=lambda r: r[1]):
             if content in seen:
@@ -119,8 +126,10 @@ def without_repeated_lines(rows: list[tuple], run: int, long: int) -> list[tuple
 @pytest.mark.parametrize("long", [50, 5])
 def test_repeated_lines_keep_the_first_run(spark, long):
     rng = random.Random(4)
-    pool = [words(rng, 3) for _ in range(9)] + ["", words(rng, 60), " "]
+    pool = [words(rng, 3) for _ in range(9)] + ["", words(rng, 60), " ", "  ka = lo", f"ka({words(rng, 30)})"]
     rows = odd_rows(rng) + [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(14)))) for i in range(60)]
+    code = [f"    ka = {words(rng, 2)}" for _ in range(14)]
+    rows += [(100 + i, "\n".join(code[:8 + i])) for i in range(6)]
     got = remove_repeated_lines(documents(spark, rows, "n_lines"), run_lines=3, line_words=long)
     want = without_repeated_lines(rows, 3, long)
     assert Counter((r.doc_id, r.text, r.n_lines, r.n_removed) for r in got.collect()) == Counter(want)
@@ -135,6 +144,19 @@ def test_repeated_passages_of_two_lines_and_sentences_go(spark):
     assert [r.n_removed for r in remove_repeated_lines(documents(spark, rows), line_words=50).orderBy("doc_id").collect()] == [0, 2, 2]
 
 
+def test_programs_that_share_short_runs_stay_whole(spark):
+    body = "    for i in range(0, n):\n        total += i\n    return total"
+    rows = [(1, f"def first(n):\n    total = 0\n{body}"), (2, f"def second(n, total):\n{body}"), (3, "int f() {\n  if (x) {\n    y();\n  }\n}"), (4, "int g() {\n  if (z) {\n    y();\n  }\n}")]
+    assert {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, rows)).collect()} == dict(rows)
+
+
+def test_a_very_common_line_goes_from_all_but_the_first_text(spark):
+    rng, common = random.Random(31), "All rights to this page are reserved."
+    rows = [(i, f"{words(rng, 9)}\n{common}\n{words(rng, 9)}") for i in range(2000)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {i: t if i == 0 else t.replace(common + "\n", "") for i, t in rows}
+
+
 def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
     seen, out = set(), []
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
