@@ -125,7 +125,7 @@ class Encoder:
         splits, library = self.library.pre_tokenizer, self.library
         self.by_word = (isinstance(splits, tokenizers.pre_tokenizers.ByteLevel) and splits.use_regex and not splits.add_prefix_space
                         and library.normalizer is None and library.truncation is None and library.padding is None)
-        self.words = WordIds(self._encode)
+        self.words = WordIds(self._encode, most=300_000)
         space = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ")[0][0]
         self.starts_word = np.array([(library.id_to_token(i) or "").startswith(space) for i in range(self.size)])
 
@@ -143,14 +143,25 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
+        if not self.by_word or not texts:
             return [np.array(self._encode(t), "<u4").tobytes() for t in texts]
-        split = [None if "  " in t else t.split(" ") for t in texts]
-        split = [w and [w[0], *[" " + x for x in w[1:]]] for w in split]
-        new = {x for w in split if w for x in w[1:]}.difference(self.words)
+        # A text with two spaces in a row counts as one word, as does each text's first word.
+        firsts = [np.array(self._encode(t), "<u4").tobytes() if "  " in t else self.words[t.partition(" ")[0]] for t in texts]
+        split = pc.split_pattern(pa.array(["" if "  " in t else t for t in texts], pa.string()), " ")
+        ends, listed = split.offsets.to_numpy()[1:], split.flatten().dictionary_encode()
+        distinct = [" " + w for w in listed.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        new = set(distinct).difference(self.words)
         self.words.make_room(len(new))
         self._learn(list(new.difference(self.words.older)))
-        return [b"".join(map(self.words.__getitem__, w)) if w else np.array(self._encode(t), "<u4").tobytes() for w, t in zip(split, texts)]
+        known = [*map(self.words.__getitem__, distinct), *firsts]
+        codes = listed.indices.to_numpy().astype(np.int64)
+        codes[np.concatenate([[0], ends[:-1]])] = len(distinct) + np.arange(len(texts))
+        widths = np.array([len(k) // 4 for k in known])
+        n = widths[codes]
+        stops = np.cumsum(n)
+        places = np.repeat((np.cumsum(widths) - widths)[codes] - stops + n, n) + np.arange(stops[-1])
+        ids, at = np.frombuffer(b"".join(known), "<u4")[places].tobytes(), (4 * stops[ends - 1]).tolist()
+        return [ids[i:j] for i, j in zip([0, *at], at)]
 
 
 @lru_cache(maxsize=1)
@@ -180,7 +191,7 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
         encode, part, offset = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for shard, batch in enumerate(pieces(batches, text_col, shard_bytes)):
-            texts = [t + end for some in pieces(iter([batch]), text_col, 1 << 19) for t in encode([t or "" for t in some.column(text_col).to_pylist()])]
+            texts = [t + end for t in encode([t or "" for t in batch.column(text_col).to_pylist()])]
             ids = np.frombuffer(b"".join(texts), "<u4")
             last = np.zeros(len(ids), bool)
             last[np.cumsum([len(t) // 4 for t in texts]) - 1] = True
@@ -207,14 +218,44 @@ def _open(row: dict) -> tuple[Grammar, np.ndarray, np.ndarray, np.ndarray]:
     return grammar, symbols, np.frombuffer(row["doc_ids"], "<i8"), doc_symbols
 
 
+def _parts(shards: DataFrame) -> DataFrame:
+    """One row per written partition: ``part``, its ids ``n`` and the ids ``before`` it."""
+    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select("part", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+
+
+def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The archive's ids from ``start`` to ``stop`` (not included), counted over all documents.
+
+    One row per shard that holds some of them: ``start`` of its first one and ``ids`` (little-endian
+    unsigned 32-bit integers). Other partitions' files are skipped by their statistics, and only
+    symbols that overlap the range are expanded. A range beyond the archive gives no rows."""
+    shards = spark.read.schema(SHARD).parquet(path)
+    parts = _parts(shards).where((F.col("before") < stop) & (F.col("before") + F.col("n") > start))
+    least, most = parts.agg(F.min("part"), F.max("part")).first()
+    near = shards.where(F.col("part").between(least, most)) if least is not None else shards.where("false")
+    near = near.join(parts.select("part", "before"), "part").withColumn("start", F.expr("before + part_offset"))
+    near = near.where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start) & F.lit(start < stop)).select(
+        "start", "n_tokens", "first_symbol", "doc_ids", "doc_symbols", "rules", "rule_lengths", "symbols")
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                grammar, symbols, _, _ = _open(row)
+                first = max(start - row["start"], 0)
+                ids = grammar.slice(symbols, first, min(stop - row["start"], row["n_tokens"]))
+                yield pa.RecordBatch.from_arrays([pa.array([row["start"] + first]), pa.array([_packed(ids, "<u4")], pa.binary())], names=["start", "ids"])
+
+    return near.mapInArrow(slices, "start bigint, ids binary")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive's documents: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
     and ``ids`` (little-endian unsigned 32-bit integers)."""
     shards = spark.read.schema(SHARD).parquet(path)
-    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per written partition
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    placed = shards.join(before, "part").withColumn("start", F.expr("before + part_offset")).drop("before", "part", "shard", "part_offset")
+    placed = shards.join(_parts(shards).drop("n"), "part").withColumn("start", F.expr("before + part_offset")).drop("before", "part", "shard", "part_offset")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

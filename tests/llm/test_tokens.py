@@ -10,7 +10,7 @@ import sentencepiece
 import tokenizers
 
 from deskflow.llm.sentencepieces import Encoder, Normalizer, encode_texts, read_model
-from deskflow.llm.token_archive import compress, read_archive, read_tokenizer, write_archive
+from deskflow.llm.token_archive import compress, read_archive, read_range, read_tokenizer, write_archive
 from tests.llm.texts import documents, odd_rows, words
 
 # Made-up fragments that meet the tokenizers' special cases.
@@ -64,11 +64,15 @@ def test_archive_returns_every_id_in_order(spark, tmp_path, shard_bytes):
         start += len(ids)
     got = [(r.doc_id, r.start, r.n_tokens, np.frombuffer(r.ids, "<u4").tolist()) for r in read_archive(spark, str(tmp_path / "ids")).orderBy("start").collect()]
     assert got == want
+    every = [i for w in want for i in w[3]]
+    for a, b in [(0, 1), (700, 1900), (start - 3, start + 50), (start, start + 9), (5, 5)]:
+        found = read_range(spark, str(tmp_path / "ids"), a, b).orderBy("start").collect()
+        assert [i for r in found for i in np.frombuffer(r.ids, "<u4").tolist()] == every[a:b] and (not found or found[0].start == a)
 
 
 def test_archive_of_an_empty_table(spark, tmp_path):
     write_archive(documents(spark, [(1, "a")]).limit(0), str(tmp_path / "ids"), read_tokenizer())
-    assert read_archive(spark, str(tmp_path / "ids")).count() == 0
+    assert read_archive(spark, str(tmp_path / "ids")).count() == read_range(spark, str(tmp_path / "ids"), 0, 9).count() == 0
 
 
 def test_grammar_expands_any_slice():
