@@ -115,13 +115,16 @@ def _keys(near: bool):
 
 def links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``(u, v)``, u < v, of the distinct values in column ``fingerprint`` that differ in
-    at most ``max_bits`` bits, each once."""
+    at most ``max_bits`` bits, each once.
+
+    Both sides are sorted and merged: Spark judges their size by the fingerprints, not by the up to
+    48 keys of each, and would otherwise send all keys through the driver to every executor."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}: the keys guarantee no more")
     probe = fingerprints.select(F.col("fingerprint").alias("u"), F.explode(_keys(near=False)).alias("key"))
     index = fingerprints.select(F.col("fingerprint").alias("v"), F.explode(_keys(near=True)).alias("key"))
     near = (F.col("u") != F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits)
-    pairs = probe.join(index, (probe["key"] == index["key"]) & near)
+    pairs = probe.join(index.hint("merge"), (probe["key"] == index["key"]) & near)
     return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 

@@ -95,6 +95,12 @@ def test_golay_keys_meet_within_three_bits():
     assert all(set(x) & set(y) for x, y in zip(golay_keys(a, False).tolist(), golay_keys(b, True).tolist()))
 
 
+def test_keys_of_fingerprints_are_never_broadcast(spark):
+    found = links(spark.range(5).select(F.col("id").alias("fingerprint")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_links_refuse_distances_without_guarantee(spark):
     with pytest.raises(ValueError):
         links(spark.range(3).withColumnRenamed("id", "fingerprint"), max_bits=4)
