@@ -136,17 +136,18 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     row's group, one row per input row. Ids may be of any type that sorts, structs included.
     Repeated rows stay and fall into one group. A null id stays null and is never the smallest,
     so a group of such rows alone has a null ``component_id``. Texts without words form one
-    group (with any others near fingerprint zero). Other columns are ignored.
+    group (with any others near fingerprint zero). Other columns are ignored. Tables with
+    a row per text or fingerprint are not broadcast: their files look smaller than the rows in memory.
     """
     prints = checkpoint(documents.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fingerprint")))
     distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    groups = connected_components(links(distinct, max_bits))
+    groups = connected_components(links(distinct, max_bits)).hint("merge")
     root = F.coalesce("component", "fingerprint")
     member = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", root.alias("root"))
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = member.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    of_print = member.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(of_print.hint("merge"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

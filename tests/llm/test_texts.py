@@ -101,6 +101,12 @@ def test_keys_of_fingerprints_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_documents_are_never_broadcast(spark):
+    rows = documents(spark, [(i, f"text {i % 3}") for i in range(9)], "component_id")
+    plan = near_duplicate_groups(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_links_refuse_distances_without_guarantee(spark):
     with pytest.raises(ValueError):
         links(spark.range(3).withColumnRenamed("id", "fingerprint"), max_bits=4)
