@@ -15,8 +15,11 @@ from deskflow.operators.common import bom_rows
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows that occur more than once (NULL equal to NULL), with their number of copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Rows that occur more than once (NULL equal to NULL), with their number of copies.
+
+    Rows are dealt out before they are counted. Most occur once, so counting them where they are
+    read would keep nearly all rows of a file's part in memory."""
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def feed_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -55,3 +55,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_repeated_rows_are_dealt_out_before_they_are_counted(spark, sf01):
+    plan = quality.repeated_occ_rows(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    counted, read = plan.split("Exchange")
+    assert "HashAggregate" in counted and "Aggregate" not in read
