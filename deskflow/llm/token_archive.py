@@ -20,12 +20,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskflow.llm.byte_level import Encoder
 from deskflow.llm.rows import pieces, read
-from deskflow.llm.word_ids import WordIds
 from deskflow.sources.sinks import new_work_folder
 
 SHARD = ("part int, shard int, part_offset bigint, n_tokens bigint, first_symbol int, doc_ids binary, "
@@ -77,91 +76,49 @@ def compress(ids: np.ndarray, last: np.ndarray, first: int, least: int = 64) ->
     """Re-Pair over ``ids``, all below ``first``; ``last`` marks each document's last id.
 
     Each round counts pairs and replaces all that are at least 1/256 as frequent as the most
-    frequent one, until none occurs ``least`` times or symbols run out. Pairs are counted in
-    slots; of pairs that share a slot, a round looks at one. Returns the grammar, the symbols left
-    and their ``last`` marks.
+    frequent one, until none occurs ``least`` times or symbols run out. Once a round has replaced
+    every frequent pair, only pairs with a symbol of that round can be frequent in the next. Returns
+    the grammar, the symbols left and their ``last`` marks.
     """
-    most_symbols = 1 << 16 if first < 60_000 else 1 << 20  # two bytes a symbol, if that leaves room for rules
-    symbols, rules, lengths = ids.astype(np.int64), np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
+    # Two bytes a symbol, if that leaves room for rules.
+    kind, bits, most_symbols = (np.uint32, 16, 1 << 16) if first < 60_000 else (np.uint64, 20, 1 << 20)
+    symbols, rules, lengths, settled = ids.astype(kind), np.zeros((0, 2), np.int64), np.zeros(0, np.int64), 0
     while len(symbols) > 1 and first + len(rules) < most_symbols:
-        pairs = symbols[:-1] << 20 | symbols[1:]
-        pairs[last[:-1]] = -1
-        slots = (pairs * 0x9E3779B1 >> 16) & _SLOTS - 1
-        in_slot = np.full(_SLOTS, -1, np.int64)
-        in_slot[slots] = pairs
-        looked_at = np.flatnonzero((in_slot[slots] == pairs) & ~last[:-1])
-        counts = np.bincount(slots[looked_at], minlength=_SLOTS)
-        if counts.max() < least:
+        fresh = symbols >= settled
+        places = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~last[:-1])
+        pairs = (symbols[:-1] << bits | symbols[1:])[places]
+        ordered = np.sort(pairs)
+        later = ordered[least - 1:]
+        frequent = np.unique(later[later == ordered[:len(later)]])
+        if not len(frequent):
             break
-        chosen = np.flatnonzero(counts >= max(least, counts.max() // 256))[:most_symbols - first - len(rules)]
-        rule = np.full(_SLOTS, -1, np.int64)
-        rule[chosen] = np.arange(len(chosen))
-        at = looked_at[rule[slots[looked_at]] >= 0]
+        counts = np.searchsorted(ordered, frequent, "right") - np.searchsorted(ordered, frequent)
+        chosen = frequent[counts >= max(least, counts.max() // 256)][:most_symbols - first - len(rules)]
+        # Pairs are looked up in slots; of chosen pairs that share one, the others wait for the next round.
+        in_slot = np.full(_SLOTS, chosen[0], kind)
+        in_slot[_slots(chosen)] = chosen
+        chosen = chosen[in_slot[_slots(chosen)] == chosen]
+        found = np.flatnonzero(in_slot[_slots(pairs)] == pairs)
         # Of places that overlap in a row, take every other one.
+        at = places[found]
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        symbols[at] = first + len(rules) + rule[slots[at]]
+        taken = (np.arange(len(at)) - run) % 2 == 0
+        at = at[taken]
+        if len(chosen) == len(frequent):
+            settled = first + len(rules)
+        symbols[at] = first + len(rules) + np.searchsorted(chosen, pairs[found[taken]])
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        new = np.stack([in_slot[chosen] >> 20, in_slot[chosen] & (1 << 20) - 1], axis=1)
+        new = np.stack([chosen >> bits, chosen & (1 << bits) - 1], axis=1).astype(np.int64)
         widths = Grammar(first, rules, lengths).lengths_of(new)
         rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, widths.sum(axis=1)])
-    return Grammar(first, rules, lengths), symbols, last
+    return Grammar(first, rules, lengths), symbols.astype(np.int64), last
 
 
-class Encoder:
-    """Ids of whole texts by a tokenizer file of the tokenizers library, without special tokens.
-
-    A byte-level tokenizer that splits by its own pattern starts a new token at every space
-    between two other characters. So each distinct word is encoded once, and the new words of a
-    batch in one go: a token that starts with a space starts the next word.
-    """
-
-    def __init__(self, tokenizer: str):
-        self.library = tokenizers.Tokenizer.from_str(tokenizer)
-        self.size = self.library.get_vocab_size()
-        splits, library = self.library.pre_tokenizer, self.library
-        self.by_word = (isinstance(splits, tokenizers.pre_tokenizers.ByteLevel) and splits.use_regex and not splits.add_prefix_space
-                        and library.normalizer is None and library.truncation is None and library.padding is None)
-        self.words = WordIds(self._encode, most=300_000)
-        space = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ")[0][0]
-        self.starts_word = np.array([(library.id_to_token(i) or "").startswith(space) for i in range(self.size)])
-
-    def _encode(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words that start with their only space."""
-        groups = [words[i:i + 64] for i in range(0, len(words), 64)]
-        for some, encoding in zip(groups, self.library.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(encoding.ids, "<u4")
-            at = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
-            flat = ids.tobytes()
-            self.words.update(zip(some, [flat[a:b] for a, b in zip(at, [*at[1:], len(flat)])], strict=True))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word or not texts:
-            return [np.array(self._encode(t), "<u4").tobytes() for t in texts]
-        # A text with two spaces in a row counts as one word, as does each text's first word.
-        firsts = [np.array(self._encode(t), "<u4").tobytes() if "  " in t else self.words[t.partition(" ")[0]] for t in texts]
-        split = pc.split_pattern(pa.array(["" if "  " in t else t for t in texts], pa.string()), " ")
-        ends, listed = split.offsets.to_numpy()[1:], split.flatten().dictionary_encode()
-        distinct = [" " + w for w in listed.dictionary.to_numpy(zero_copy_only=False).tolist()]
-        new = set(distinct).difference(self.words)
-        self.words.make_room(len(new))
-        self._learn(list(new.difference(self.words.older)))
-        known = [*map(self.words.__getitem__, distinct), *firsts]
-        codes = listed.indices.to_numpy().astype(np.int64)
-        codes[np.concatenate([[0], ends[:-1]])] = len(distinct) + np.arange(len(texts))
-        widths = np.array([len(k) // 4 for k in known])
-        n = widths[codes]
-        stops = np.cumsum(n)
-        places = np.repeat((np.cumsum(widths) - widths)[codes] - stops + n, n) + np.arange(stops[-1])
-        ids, at = np.frombuffer(b"".join(known), "<u4")[places].tobytes(), (4 * stops[ends - 1]).tolist()
-        return [ids[i:j] for i, j in zip([0, *at], at)]
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * 0x9E3779B1 >> 14) & _SLOTS - 1
 
 
 @lru_cache(maxsize=1)
@@ -185,16 +142,24 @@ def write_archive(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     A shard holds about ``shard_bytes`` of text, or one longer text.
     """
 
+    def encoded(batches: Iterator[pa.RecordBatch], encode: Encoder) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Documents of each shard, their ids and where each one's end; some shards are encoded at
+        once, as they share most of their words."""
+        for several in pieces(batches, text_col, 4 * shard_bytes):
+            ids, stops = encode([t or "" for t in several.column(text_col).to_pylist()], end_id)
+            row = start = 0
+            for batch in pieces(iter([several]), text_col, shard_bytes):
+                ends = stops[row:row + batch.num_rows]
+                yield batch, ids[start:ends[-1]], ends - start
+                row, start = row + batch.num_rows, int(ends[-1])
+
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         encode, part, offset = _encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
-        for shard, batch in enumerate(pieces(batches, text_col, shard_bytes)):
-            texts = [t + end for t in encode([t or "" for t in batch.column(text_col).to_pylist()])]
-            ids = np.frombuffer(b"".join(texts), "<u4")
+        for shard, (batch, ids, stops) in enumerate(encoded(batches, encode)):
             last = np.zeros(len(ids), bool)
-            last[np.cumsum([len(t) // 4 for t in texts]) - 1] = True
+            last[stops - 1] = True
             grammar, symbols, last = compress(ids, last, encode.size)
             ends = np.flatnonzero(last) + 1
             doc_ids = pc.fill_null(batch.column(id_col), np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
@@ -219,7 +184,8 @@ def _open(row: dict) -> tuple[Grammar, np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _parts(shards: DataFrame) -> DataFrame:
-    """One row per written partition: ``part``, its ids ``n`` and the ids ``before`` it."""
+    """One row per written partition: ``part``, its ids ``n`` and the ids ``before`` it. That is small
+    enough to broadcast, so that the shards themselves stay where they are read."""
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return parts.select("part", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -235,7 +201,7 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
     parts = _parts(shards).where((F.col("before") < stop) & (F.col("before") + F.col("n") > start))
     least, most = parts.agg(F.min("part"), F.max("part")).first()
     near = shards.where(F.col("part").between(least, most)) if least is not None else shards.where("false")
-    near = near.join(parts.select("part", "before"), "part").withColumn("start", F.expr("before + part_offset"))
+    near = near.join(F.broadcast(parts.select("part", "before")), "part").withColumn("start", F.expr("before + part_offset"))
     near = near.where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start) & F.lit(start < stop)).select(
         "start", "n_tokens", "first_symbol", "doc_ids", "doc_symbols", "rules", "rule_lengths", "symbols")
 
@@ -255,7 +221,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive's documents: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
     and ``ids`` (little-endian unsigned 32-bit integers)."""
     shards = spark.read.schema(SHARD).parquet(path)
-    placed = shards.join(_parts(shards).drop("n"), "part").withColumn("start", F.expr("before + part_offset")).drop("before", "part", "shard", "part_offset")
+    placed = shards.join(F.broadcast(_parts(shards).drop("n")), "part").withColumn("start", F.expr("before + part_offset")).drop("before", "part", "shard", "part_offset")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from deskflow.llm import byte_level
 from deskflow.llm.sentencepieces import Encoder, Normalizer, encode_texts, read_model
 from deskflow.llm.token_archive import compress, read_archive, read_range, read_tokenizer, write_archive
 from tests.llm.texts import documents, odd_rows, words
@@ -53,6 +54,29 @@ def test_spans_cover_a_text_of_marks():
     assert len(at) == len(ids) + 1 and at[-1] == len("▁ a▁".encode())
 
 
+def test_byte_level_ids_equal_the_library_if_white_space_merges():
+    rng = random.Random(6)
+    # Made-up fragments: white space of all kinds, contractions and characters of every class.
+    parts = [*PARTS, "\r", "\x1c", "\x85", "\u2028", "\u3000", "'", "'ll", "²", "٣", "-", "×", "ª", "\u0301", "ა", "Ⅷ"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(6000)]
+    library = tokenizers.Tokenizer(tokenizers.models.BPE())
+    library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.train_from_iterator(texts, tokenizers.trainers.BpeTrainer(
+        vocab_size=2000, special_tokens=["<|endoftext|>"], initial_alphabet=tokenizers.pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    encode = byte_level.Encoder(library.to_str())
+    assert encode.by_word
+    for some in (texts[:1], texts[1:3000], texts[3000:]):
+        ids, ends = encode(some, 7)
+        want = [[*library.encode(t, add_special_tokens=False).ids, 7] for t in some]
+        assert [i.tolist() for i in np.split(ids, ends[:-1])] == want and ends[-1] == len(ids)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encode = byte_level.Encoder(read_tokenizer())
+    encode([f"so {word}{mark}" for word in ("été", "hour", "слово") for mark in ("", ",", ".", "!", "\n", ".\nso", " so", "'s", "1")], 0)
+    assert {w for w in encode.words if len(w) > 3} == {" été", " hour", " слово"}
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 500])
 def test_archive_returns_every_id_in_order(spark, tmp_path, shard_bytes):
     rows = [r for r in odd_rows(random.Random(3)) if r[0] != 906] + list(enumerate(mixtures(400))) + [(-5, words(random.Random(4), 200))]
@@ -87,3 +111,15 @@ def test_grammar_expands_any_slice():
     assert np.cumsum(grammar.lengths_of(symbols))[left].tolist() == (np.flatnonzero(last) + 1).tolist()
     for a, b in [(0, 1), (5, 5), (100, 1300), (len(ids) - 2, len(ids))]:
         assert (grammar.slice(symbols, a, b) == ids[a:b]).all()
+
+
+@pytest.mark.parametrize("first", [9, 70_000])
+def test_no_frequent_pair_is_left(first):
+    ids = np.random.default_rng(6).integers(0, 3, 5000)
+    ids[:600] = 0
+    last = np.zeros(len(ids), bool)
+    last[[700, -1]] = True
+    grammar, symbols, left = compress(ids, last.copy(), first, least=20)
+    assert (grammar.expand(symbols) == ids).all()
+    pairs = np.stack([symbols[:-1], symbols[1:]])[:, ~left[:-1]]
+    assert np.unique(pairs, axis=1, return_counts=True)[1].max() < 20
